@@ -1,0 +1,3 @@
+"""Reference SQL (DuckDB dialect) stating what each job returns."""
+
+ORACLE_SQL: dict[str, str] = {}
