@@ -15,6 +15,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _join_on_key(rows: DataFrame, per_bucket: DataFrame, key: str) -> DataFrame:
+    """Left join on (key, bucket) where a NULL key matches itself, as in grouping."""
+    right = per_bucket.withColumnRenamed(key, "_k").withColumnRenamed("_b", "_rb")
+    cond = rows[key].eqNullSafe(right["_k"]) & (rows["_b"] == right["_rb"])
+    return rows.join(right, cond, "left").drop("_k", "_rb")
+
+
 def merge_intervals(df: DataFrame, key: str, start: str, end: str, item: str,
                     bucket_unit: str = "day") -> DataFrame:
     """Union of ``[start, end)`` intervals per ``key``; touching intervals merge.
@@ -31,7 +38,7 @@ def merge_intervals(df: DataFrame, key: str, start: str, end: str, item: str,
     reach_before = per_bucket.select(
         key, "_b", F.max("_bmax").over(kb.rowsBetween(Window.unboundedPreceding, -1)).alias("_reach0")
     )
-    rows = rows.join(reach_before, [key, "_b"], "left")
+    rows = _join_on_key(rows, reach_before, key)
 
     w = Window.partitionBy(key, "_b").orderBy(start, end, item)
     prev_reach = F.max(end).over(w.rowsBetween(Window.unboundedPreceding, -1))
@@ -47,7 +54,7 @@ def merge_intervals(df: DataFrame, key: str, start: str, end: str, item: str,
         F.coalesce(F.sum("_n").over(kb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
         .alias("_off"),
     )
-    rows = rows.join(offsets, [key, "_b"], "left").withColumn("_seg", F.col("_off") + F.col("_seq"))
+    rows = _join_on_key(rows, offsets, key).withColumn("_seg", F.col("_off") + F.col("_seq"))
     return rows.groupBy(key, "_seg").agg(
         F.min(start).alias("merged_start"),
         F.max(end).alias("merged_end"),

@@ -875,3 +875,4 @@ FUEL_KEYED_INCREMENTAL = LAYERS.replace(
 ) + "SELECT * REPLACE (NULL::TIMESTAMP AS _silver_load_ts) FROM silver_fuel_deliveries"
 
 INVOICES_KEYED_UPSERT = _q("SELECT * REPLACE (NULL::TIMESTAMP AS _silver_load_ts) FROM silver_invoices")
+

@@ -8,7 +8,9 @@ each invoice, an aggregate with map-side combine.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantledger.functions import cleaning as C
@@ -30,12 +32,15 @@ READING_COLUMNS = [
 ]
 
 
-def _ts(run_ts: str | None):
+def _ts(run_ts):
+    """Load timestamp: a fixed run time, a column (per-row run time) or NULL."""
+    if isinstance(run_ts, Column):
+        return run_ts.cast("timestamp")
     return F.lit(run_ts).cast("timestamp") if run_ts else F.lit(None).cast("timestamp")
 
 
-def clean_readings(raw: DataFrame, run_ts: str | None,
-                   interval_hours: float = M.INTERVAL_HOURS) -> DataFrame:
+def clean_readings(raw: DataFrame, run_ts, interval_hours: float = M.INTERVAL_HOURS,
+                   keep: Sequence[str] = ()) -> DataFrame:
     """Clean telemetry and derive energy, availability, load profile and calendar parts."""
     mw = C.floor_at_zero("mw_output")
     ts = F.col("reading_timestamp")
@@ -55,10 +60,11 @@ def clean_readings(raw: DataFrame, run_ts: str | None,
         F.month(ts).alias("reading_month"),
         F.year(ts).alias("reading_year"),
         _ts(run_ts).alias("_silver_load_ts"),
+        *keep,
     )
 
 
-def clean_alarms(raw: DataFrame, run_ts: str | None) -> DataFrame:
+def clean_alarms(raw: DataFrame, run_ts, keep: Sequence[str] = ()) -> DataFrame:
     """Canonical severity, critical downtime hours and calendar parts; all rows kept."""
     severity = C.canonical_enum("severity", SEVERITIES, "UNKNOWN")
     ts = F.col("alarm_timestamp")
@@ -72,6 +78,7 @@ def clean_alarms(raw: DataFrame, run_ts: str | None) -> DataFrame:
         F.month(ts).alias("alarm_month"),
         F.year(ts).alias("alarm_year"),
         _ts(run_ts).alias("_silver_load_ts"),
+        *keep,
     )
 
 
@@ -80,7 +87,7 @@ def reversed_alarms(alarms: DataFrame) -> DataFrame:
     return alarms.where(F.col("resolved_timestamp") < F.col("alarm_timestamp"))
 
 
-def clean_fuel(raw: DataFrame, run_ts: str | None) -> DataFrame:
+def clean_fuel(raw: DataFrame, run_ts, keep: Sequence[str] = ()) -> DataFrame:
     """Invalid cost and volume become NULL; the delivery date is typed."""
     d = C.parse_iso_date("delivery_date")
     return raw.select(
@@ -92,10 +99,11 @@ def clean_fuel(raw: DataFrame, run_ts: str | None) -> DataFrame:
         F.month(d).alias("delivery_month"),
         F.year(d).alias("delivery_year"),
         _ts(run_ts).alias("_silver_load_ts"),
+        *keep,
     )
 
 
-def clean_invoice_rows(raw: DataFrame, as_of: str, run_ts: str | None) -> DataFrame:
+def clean_invoice_rows(raw: DataFrame, as_of: str, run_ts) -> DataFrame:
     """Row-wise invoice cleaning: canonical status, typed dates, payment days, overdue."""
     status = C.canonical_enum("payment_status", PAYMENT_STATUSES, "Unknown")
     inv = C.parse_iso_date("invoice_date")
@@ -140,7 +148,7 @@ def earliest_per_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
     )
 
 
-def silver_invoices(raw: DataFrame, as_of: str, run_ts: str | None) -> DataFrame:
+def silver_invoices(raw: DataFrame, as_of: str, run_ts) -> DataFrame:
     """Current state of every invoice: its row from the latest export, cleaned."""
     latest = latest_per_key(raw, "invoice_id", "export_file")
     return clean_invoice_rows(latest.select(*raw.columns), as_of, run_ts)

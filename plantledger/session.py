@@ -51,6 +51,8 @@ def local_session(app: str = "plantledger", cores: int | str = "*", checkpoint:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # One machine lists files faster itself than through a listing job.
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "100000")
     )
     if checkpoint:
         builder = builder.config("spark.checkpoint.dir", checkpoint)
