@@ -629,14 +629,13 @@ def version_counts(plant_history: DataFrame, contract_history: DataFrame,
             F.count_if(~F.col("is_current")).alias("historical_versions"),
         )
 
-    status = dim_contracts.agg(
-        F.count_if(F.col("contract_status") == "Active").alias("active"),
-        F.count_if(F.col("contract_status") != "Active").alias("not_active"),
-    ).withColumn("table_name", F.lit("contracts"))
+    status = F.col("contract_status")
+    active = dim_contracts.agg(F.count_if(status == "Active")).scalar()
+    not_active = dim_contracts.agg(F.count_if(status != "Active")).scalar()
     p = counts(plant_history, "plant_master").select(
         "*", F.lit(None).cast("bigint").alias("active"), F.lit(None).cast("bigint").alias("not_active")
     )
-    c = counts(contract_history, "contracts").join(status, "table_name")
+    c = counts(contract_history, "contracts").select("*", active.alias("active"), not_active.alias("not_active"))
     return p.unionByName(c)
 
 
