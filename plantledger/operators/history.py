@@ -124,7 +124,8 @@ def term_versions(clean: DataFrame, key: str, snapshot_col: str, start_col: str,
                           f"differing rows for one {key} and term start in one snapshot"),
     ).withColumn("_silver_load_ts", run_timestamp(F.col(snapshot_col)))
     by_snap = Window.partitionBy(key, snapshot_col)
-    base = base.withColumn("_latest", F.col(start_col) == F.max(start_col).over(by_snap))
+    base = base.withColumn("_latest", F.col(start_col) == F.max(start_col).over(by_snap)).withColumn(
+        "_first_snap", F.min(snapshot_col).over(Window.partitionBy(key)))
 
     # One candidate row per key and snapshot: its latest-start row.
     cand = base.where("_latest").select(
@@ -157,11 +158,11 @@ def term_versions(clean: DataFrame, key: str, snapshot_col: str, start_col: str,
         key, *value_columns, "_row_hash", "_silver_load_ts", "_seed",
         F.col("_snap").alias("effective_start_date"),
     )
-    # A key's first snapshot opens every eligible term at the term's own start.
-    first_snap = accepted.where(F.col("_first") & ~F.col("_seed")).select(
-        key, F.col("_snap").alias(snapshot_col)
-    )
-    initial = base.join(first_snap, [key, snapshot_col], "left_semi").select(
+    # A new key's first snapshot opens every eligible term at the term's own start.
+    initial = base.where(F.col(snapshot_col) == F.col("_first_snap"))
+    if seed is not None:
+        initial = initial.join(seed.select(key), key, "left_anti")
+    initial = initial.select(
         key, *value_columns, "_row_hash", "_silver_load_ts", F.lit(False).alias("_seed"),
         F.col(start_col).alias("effective_start_date"),
     )
