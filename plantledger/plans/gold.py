@@ -9,7 +9,7 @@ and shuffled otherwise, with adaptive execution splitting skewed keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantledger.functions import measures as M
@@ -61,12 +61,8 @@ def plant_contract(contracts_history: DataFrame) -> DataFrame:
     cur = current_rows(contracts_history).where(F.col("plant_id").isNotNull())
     cols = ["contract_id", "contract_type", "contracted_capacity_mw", "tariff_usd_per_mwh",
             "contract_start_date", "contract_end_date", "annual_contracted_revenue_usd"]
-    order = F.struct(F.col("contract_start_date"), F.col("contract_id"))
-    return (
-        cur.groupBy("plant_id")
-        .agg(F.max_by(F.struct(*cols), order).alias("_c"))
-        .select("plant_id", *[F.col("_c." + c).alias(c) for c in cols])
-    )
+    w = Window.partitionBy("plant_id").orderBy(F.col("contract_start_date").desc(), F.col("contract_id").desc())
+    return cur.withColumn("_pick", F.row_number().over(w)).where("_pick = 1").select("plant_id", *cols)
 
 
 def dim_plants(plants_history: DataFrame, contracts_history: DataFrame,

@@ -236,8 +236,10 @@ def approx_alarming_equipment(alarms: DataFrame, rsd: float = 0.01) -> DataFrame
 
 
 def unique_alarms(alarms: DataFrame) -> DataFrame:
-    """One row per alarm id (re-sent alarm rows are identical)."""
-    return alarms.dropDuplicates(["alarm_id"])
+    """One row per alarm id (re-sent alarm rows are identical): the first export's."""
+    from plantledger.plans.silver_events import earliest_per_key
+
+    return earliest_per_key(alarms, "alarm_id", "export_file")
 
 
 def equipment_alarm_stats(alarms: DataFrame) -> DataFrame:

@@ -3,14 +3,14 @@
 Readings, alarms and fuel are row-wise projections: one output row per input
 row, no shuffle, so they run inside one whole-stage-codegen span next to the
 scan and scale with the number of files. Invoices keep the latest export of
-each invoice, an aggregate with map-side combine.
+each invoice (one shuffle on the invoice id).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantledger.functions import cleaning as C
@@ -121,31 +121,25 @@ def clean_invoice_rows(raw: DataFrame, as_of: str, run_ts) -> DataFrame:
     )
 
 
+def _pick_per_key(df: DataFrame, key: str, order: Column) -> DataFrame:
+    w = Window.partitionBy(key).orderBy(order)
+    return df.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
+
+
 def latest_per_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
-    """The row with the largest ``order_col`` per ``key``.
+    """The row with the largest ``order_col`` per ``key`` (ties are copies).
 
-    A hash aggregate of ``max_by(struct)``: partial aggregation on the map
-    side keeps one row per key per task before the shuffle, so a key that
-    repeats in many exports never piles up in one task.
+    One shuffle on the key and one sort inside each partition. Keys are
+    business ids that repeat only across a few exports, so partial
+    aggregation would save little, and aggregating whole rows (string
+    buffers) would force a sort-based aggregate on both sides of the shuffle.
     """
-    cols = [c for c in df.columns if c != key]
-    packed = F.struct(*[F.col(c) for c in cols])
-    return (
-        df.groupBy(key)
-        .agg(F.max_by(packed, F.col(order_col)).alias("_r"))
-        .select(key, *[F.col("_r." + c).alias(c) for c in cols])
-    )
+    return _pick_per_key(df, key, F.col(order_col).desc())
 
 
 def earliest_per_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
     """The row with the smallest ``order_col`` per ``key`` (see ``latest_per_key``)."""
-    cols = [c for c in df.columns if c != key]
-    packed = F.struct(*[F.col(c) for c in cols])
-    return (
-        df.groupBy(key)
-        .agg(F.min_by(packed, F.col(order_col)).alias("_r"))
-        .select(key, *[F.col("_r." + c).alias(c) for c in cols])
-    )
+    return _pick_per_key(df, key, F.col(order_col).asc())
 
 
 def silver_invoices(raw: DataFrame, as_of: str, run_ts) -> DataFrame:
