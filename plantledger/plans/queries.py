@@ -347,3 +347,12 @@ def fuel_keyed_incremental(spark, feeds_dir):
 def invoices_keyed_upsert(spark, feeds_dir):
     lh = _lh(spark, feeds_dir)
     return IJ.invoices_upserted(lh.raw_invoices, lh.as_of, run_ts=None)
+
+
+# further reports
+def contract_changes_between_snapshots(spark, feeds_dir):
+    return R.contract_changes(_lh(spark, feeds_dir).contract_history)
+
+
+def fuel_heat_rate_monthly(spark, feeds_dir):
+    return R.fuel_heat_rate_monthly(_lh(spark, feeds_dir).readings)

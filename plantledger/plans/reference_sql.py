@@ -876,3 +876,24 @@ FUEL_KEYED_INCREMENTAL = LAYERS.replace(
 
 INVOICES_KEYED_UPSERT = _q("SELECT * REPLACE (NULL::TIMESTAMP AS _silver_load_ts) FROM silver_invoices")
 
+
+CONTRACT_CHANGES_BETWEEN_SNAPSHOTS = _q("""
+SELECT contract_id, effective_start_date,
+  CASE WHEN lag(_row_hash) OVER w IS NULL THEN 'new'
+       WHEN lag(contract_start_date) OVER w <> contract_start_date THEN 'renewed' ELSE 'changed' END AS change_type,
+  lag(contract_start_date) OVER w AS old_term_start, contract_start_date AS new_term_start,
+  lag(_row_hash) OVER w AS old_hash, _row_hash AS new_hash
+FROM silver_contracts WINDOW w AS (PARTITION BY contract_id ORDER BY effective_start_date)
+""")
+
+FUEL_HEAT_RATE_MONTHLY = _q(f"""
+SELECT plant_id, reading_ym, fuel_mscf, energy_mwh,
+  CASE WHEN energy_mwh > 0 THEN {rnd("fuel_mscf * 1037000.0::DOUBLE / (energy_mwh * 1000.0::DOUBLE)", 1)} END
+    AS fuel_heat_rate_btu_kwh,
+  sensor_heat_rate_btu_kwh,
+  CASE WHEN energy_mwh > 0 THEN {rnd("fuel_mscf * 1037000.0::DOUBLE / (energy_mwh * 1000.0::DOUBLE)", 1)} END
+    - sensor_heat_rate_btu_kwh AS difference_btu_kwh
+FROM (SELECT plant_id, {ym("reading_timestamp")} AS reading_ym, {xsum("fuel_consumed_mscf")} AS fuel_mscf,
+        {xsum("energy_mwh")} AS energy_mwh, {xavg("heat_rate_btu_kwh")} AS sensor_heat_rate_btu_kwh
+      FROM silver_plant_readings WHERE plant_id IS NOT NULL AND reading_timestamp IS NOT NULL GROUP BY ALL)
+""")

@@ -141,23 +141,31 @@ def reading_gap_report(readings: DataFrame) -> DataFrame:
 def reading_duplicates(raw_readings: DataFrame) -> DataFrame:
     """Readings that arrive more than once: copies, files, first and last export.
 
-    ``identical`` compares the smallest and largest row (all columns but the
-    export file) null-safely; they are equal exactly when all copies agree.
+    Counting runs on hash aggregates over integer file positions. ``identical``
+    (all copies agree in every column but the export file, NULLs equal) is
+    then settled exactly, comparing the smallest and largest row, for the
+    duplicated ids only.
     """
+    from plantledger.operators.incremental import with_file_sequence
+
+    seq = with_file_sequence(raw_readings)
+    per_file = seq.groupBy("reading_id", "_file_seq").agg(F.count(F.lit(1)).alias("_n"))
+    dup = per_file.groupBy("reading_id").agg(
+        F.sum("_n").alias("copies"),
+        F.count(F.lit(1)).alias("files"),
+        F.min("_file_seq").alias("_first"),
+        F.max("_file_seq").alias("_last"),
+    ).where(F.col("copies") > 1)
+    names = seq.select(F.col("export_file").alias("_name"), F.col("_file_seq").alias("_s")).distinct()
     others = [c for c in raw_readings.columns if c not in ("reading_id", "export_file")]
     body = F.struct(*[F.col(c) for c in others])
-    agg = raw_readings.groupBy("reading_id").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.count_distinct("export_file").alias("files"),
-        F.min("export_file").alias("first_export"),
-        F.max("export_file").alias("last_export"),
-        F.min(body).alias("_lo"),
-        F.max(body).alias("_hi"),
-    )
-    return agg.where(F.col("copies") > 1).select(
-        "reading_id", "copies", "files", "first_export", "last_export",
-        F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical"),
-    )
+    same = raw_readings.join(dup.select("reading_id"), "reading_id", "left_semi").groupBy("reading_id").agg(
+        F.min(body).eqNullSafe(F.max(body)).alias("identical"))
+    out = dup.join(same, "reading_id")
+    out = out.join(F.broadcast(names), out["_first"] == names["_s"]).withColumnRenamed("_name", "first_export") \
+        .drop("_s")
+    out = out.join(F.broadcast(names), out["_last"] == names["_s"]).withColumnRenamed("_name", "last_export")
+    return out.select("reading_id", "copies", "files", "first_export", "last_export", "identical")
 
 
 def historical_tariff_pricing(readings: DataFrame, contract_history: DataFrame) -> DataFrame:
@@ -776,3 +784,50 @@ def table_row_counts(tables: list[tuple[str, str, DataFrame | None]]) -> DataFra
             "row_count", F.lit(None).cast("bigint"))
         out = miss if out is None else out.unionByName(miss)
     return out
+
+
+# ---------------------------------------------------------------- further reports
+
+# Heat content of pipeline natural gas, Btu per thousand cubic feet (published US average, about
+# 1,037 Btu per cubic foot).
+GAS_BTU_PER_MSCF = 1_037_000.0
+
+
+def contract_changes(contract_history: DataFrame) -> DataFrame:
+    """Each contract version with what opened it: a new contract, a renewal (new term) or a change."""
+    w = Window.partitionBy("contract_id").orderBy("effective_start_date")
+    old_hash = F.lag("_row_hash").over(w)
+    old_start = F.lag("contract_start_date").over(w)
+    kind = (F.when(old_hash.isNull(), "new")
+            .when(old_start != F.col("contract_start_date"), "renewed")
+            .otherwise("changed"))
+    return contract_history.select(
+        "contract_id", "effective_start_date", kind.alias("change_type"),
+        old_start.alias("old_term_start"), F.col("contract_start_date").alias("new_term_start"),
+        old_hash.alias("old_hash"), F.col("_row_hash").alias("new_hash"),
+    )
+
+
+def fuel_heat_rate_monthly(readings: DataFrame, btu_per_mscf: float = GAS_BTU_PER_MSCF) -> DataFrame:
+    """Heat rate from fuel burned over energy generated, per plant and month, beside the sensor mean.
+
+    fuel_heat_rate = fuel (mscf) x Btu per mscf / (energy MWh x 1000 kWh), 1 dp, NULL without energy.
+    """
+    g = (
+        readings.where(F.col("plant_id").isNotNull() & F.col("reading_timestamp").isNotNull())
+        .groupBy("plant_id", M.year_month("reading_timestamp").alias("reading_ym"))
+        .agg(
+            exact_sum("fuel_consumed_mscf").alias("fuel_mscf"),
+            exact_sum("energy_mwh").alias("energy_mwh"),
+            exact_avg("heat_rate_btu_kwh").alias("sensor_heat_rate_btu_kwh"),
+        )
+    )
+    fuel_rate = F.when(
+        F.col("energy_mwh") > 0,
+        F.round(F.col("fuel_mscf") * F.lit(btu_per_mscf) / (F.col("energy_mwh") * F.lit(1000.0)), 1),
+    )
+    return g.select(
+        "plant_id", "reading_ym", "fuel_mscf", "energy_mwh", fuel_rate.alias("fuel_heat_rate_btu_kwh"),
+        "sensor_heat_rate_btu_kwh",
+        (fuel_rate - F.col("sensor_heat_rate_btu_kwh")).alias("difference_btu_kwh"),
+    )
