@@ -1,0 +1,21 @@
+"""Broadcasting a join side only when its size is proven small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side broadcast to every executor, in rows (dimension rows are a few hundred bytes).
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(side: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``side`` marked for broadcast when a row count proves it fits, else unchanged.
+
+    Without table statistics Spark estimates a join of two small tables as
+    the product of their sizes, so a dimension built by joins looks large and
+    the fact side gets shuffled before adaptive execution can switch to a
+    broadcast. Counting the (small) side settles it up front; beyond the
+    bound the join stays a shuffle join that adaptive execution can split.
+    """
+    return F.broadcast(side) if side.count() <= max_rows else side

@@ -18,6 +18,7 @@ from plantledger.operators import quality as Q
 from plantledger.operators.asof import as_of_lookup
 from plantledger.operators.history import as_of_rows, current_rows
 from plantledger.operators.intervals import merge_intervals
+from plantledger.operators.joins import broadcast_if_small
 from plantledger.operators.ordering import global_position, top_k
 from plantledger.plans.silver_events import PAYMENT_STATUSES, SEVERITIES
 
@@ -203,7 +204,7 @@ def check_against_installed(readings: DataFrame, contract_history: DataFrame,
         F.lit("contract").alias("kind"), F.col("contract_id").alias("record_id"), "plant_id",
         F.col("contracted_capacity_mw").alias("value_mw"),
     )
-    out = r.unionByName(c).join(plants, "plant_id").where(
+    out = r.unionByName(c).join(broadcast_if_small(plants), "plant_id").where(
         F.col("value_mw") > F.col("installed_capacity_mw")
     )
     return out.select(
@@ -705,7 +706,7 @@ def feed_quality_scorecard(feeds: dict[str, DataFrame]) -> DataFrame:
     r = feeds["scada_plant_hourly"]
     known = feeds["erp_plant_master"].where(F.col("plant_id").isNotNull()).select(
         "plant_id").distinct().withColumn("_known", F.lit(True))
-    r = r.join(known, "plant_id", "left")
+    r = r.join(broadcast_if_small(known), "plant_id", "left")
     mw, hr, fq = F.col("mw_output"), F.col("heat_rate_btu_kwh"), F.col("frequency_hz")
     read_rules = [
         ("negative_output", mw < 0), ("null_output", mw.isNull()),
