@@ -15,7 +15,13 @@ def broadcast_if_small(side: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> D
     Without table statistics Spark estimates a join of two small tables as
     the product of their sizes, so a dimension built by joins looks large and
     the fact side gets shuffled before adaptive execution can switch to a
-    broadcast. Counting the (small) side settles it up front; beyond the
-    bound the join stays a shuffle join that adaptive execution can split.
+    broadcast. Counting the side settles it up front and keeps it cached for
+    the join that follows, so it is computed once; beyond the bound the cache
+    is released and the join stays a shuffle join that adaptive execution can
+    split.
     """
-    return F.broadcast(side) if side.count() <= max_rows else side
+    side = side.persist()
+    if side.count() <= max_rows:
+        return F.broadcast(side)
+    side.unpersist()
+    return side
