@@ -129,7 +129,7 @@ silver_invoices AS (
   FROM i0
   QUALIFY row_number() OVER (PARTITION BY invoice_id ORDER BY export_file DESC) = 1
 ),
-pm_clean AS (
+pm_all AS (
   SELECT DISTINCT plant_id, {initcap("plant_name")} AS plant_name, location,
     CASE WHEN region IS NULL OR trim(region) = '' THEN 'Ghana' ELSE region END AS region,
     installed_capacity_mw,
@@ -139,6 +139,11 @@ pm_clean AS (
     {pdate("last_upgrade_date")} AS last_upgrade_date, snapshot_date
   FROM erp_plant_master WHERE plant_id IS NOT NULL
 ),
+pm_conflict AS (SELECT plant_id, snapshot_date FROM pm_all GROUP BY ALL HAVING count(*) > 1),
+pm_clean AS (
+  SELECT * FROM pm_all a WHERE NOT EXISTS (
+    SELECT 1 FROM pm_conflict c WHERE c.plant_id = a.plant_id AND c.snapshot_date = a.snapshot_date)
+),
 pm_open AS (
   SELECT * FROM (
     SELECT *, lag(_row_hash) OVER (PARTITION BY plant_id ORDER BY snapshot_date) AS prev_hash
@@ -160,7 +165,7 @@ ct_tag AS (
     WHEN NOT coalesce({iso_ok("contract_start_date")}, false) THEN 'invalid_start_date' END AS dq_reason
   FROM erp_contracts
 ),
-ct_clean AS (
+ct_all AS (
   SELECT DISTINCT contract_id, client_id, {initcap("client_name")} AS client_name, plant_id,
     upper(trim(contract_type)) AS contract_type, contracted_capacity_mw, tariff_usd_per_mwh,
     {pdate("contract_start_date")} AS contract_start_date, {pdate("contract_end_date")} AS contract_end_date,
@@ -171,6 +176,21 @@ ct_clean AS (
     snapshot_date
   FROM ct_tag WHERE dq_reason IS NULL
 ),
+ct_conflict AS (
+  SELECT contract_id, snapshot_date, contract_start_date FROM ct_all GROUP BY ALL HAVING count(*) > 1
+),
+ct_clean AS (
+  SELECT * FROM ct_all a WHERE NOT EXISTS (
+    SELECT 1 FROM ct_conflict c WHERE c.contract_id = a.contract_id AND c.snapshot_date = a.snapshot_date
+      AND c.contract_start_date = a.contract_start_date)
+),
+ct_rejects AS (
+  SELECT * REPLACE (CASE WHEN dq_reason IS NULL THEN 'conflicting_rows' ELSE dq_reason END AS dq_reason)
+  FROM ct_tag t
+  WHERE dq_reason IS NOT NULL OR EXISTS (
+    SELECT 1 FROM ct_conflict c WHERE c.contract_id = t.contract_id AND c.snapshot_date = t.snapshot_date
+      AND c.contract_start_date = {pdate("t.contract_start_date")})
+),
 ct_el AS (
   SELECT *, {md5_of(CONTRACT_TRACKED)} AS _row_hash,
     max(contract_start_date) OVER (PARTITION BY contract_id, snapshot_date) AS latest_start
@@ -208,19 +228,23 @@ silver_contracts AS (
   FROM ct_vers WINDOW w AS (PARTITION BY contract_id ORDER BY effective_start_date)
 ),
 dq_quarantine AS (
-  SELECT 'erp_plant_master' AS dq_source, 'null_business_key' AS dq_reason,
+  SELECT 'erp_plant_master' AS dq_source, reason AS dq_reason,
     {load_ts("snapshot_date")} AS dq_timestamp, snapshot_date, plant_id, plant_name, location, region,
     installed_capacity_mw, available_capacity_mw, fuel_type, client_id, client_name, commissioning_date,
     last_upgrade_date, NULL::VARCHAR AS contract_id, NULL::VARCHAR AS contract_type,
     NULL::DOUBLE AS contracted_capacity_mw, NULL::DOUBLE AS tariff_usd_per_mwh,
     NULL::VARCHAR AS contract_start_date, NULL::VARCHAR AS contract_end_date,
     NULL::VARCHAR AS billing_cycle, NULL::VARCHAR AS currency
-  FROM erp_plant_master WHERE plant_id IS NULL
+  FROM (
+    SELECT *, 'null_business_key' AS reason FROM erp_plant_master WHERE plant_id IS NULL
+    UNION ALL
+    SELECT *, 'conflicting_rows' FROM erp_plant_master p WHERE EXISTS (
+      SELECT 1 FROM pm_conflict c WHERE c.plant_id = p.plant_id AND c.snapshot_date = p.snapshot_date))
   UNION ALL
   SELECT 'erp_contracts', dq_reason, {load_ts("snapshot_date")}, snapshot_date, plant_id, NULL, NULL, NULL,
     NULL::DOUBLE, NULL::DOUBLE, NULL, client_id, client_name, NULL, NULL, contract_id, contract_type,
     contracted_capacity_mw, tariff_usd_per_mwh, contract_start_date, contract_end_date, billing_cycle, currency
-  FROM ct_tag WHERE dq_reason IS NOT NULL
+  FROM ct_rejects
 ),
 cur_contract AS (
   SELECT * FROM silver_contracts WHERE is_current AND plant_id IS NOT NULL

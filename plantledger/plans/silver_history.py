@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantledger.functions import cleaning as C
@@ -70,12 +70,37 @@ def plant_row_hashes(raw: DataFrame) -> DataFrame:
     )
 
 
+CONFLICT_REASON = "conflicting_rows"
+
+
+def _without_conflicts(tagged: DataFrame, cleaned: DataFrame, slot: dict, values: list[str]
+                       ) -> tuple[DataFrame, DataFrame]:
+    """Cleaned rows whose slot holds one distinct row, and the raw rows of slots that hold several.
+
+    ``slot`` maps each slot column of the cleaned rows to the same value
+    computed from a raw row. A key with differing rows in one snapshot (or
+    one term of one snapshot) cannot be versioned; its raw rows go to
+    quarantine and the key keeps its previous version. The test is a window
+    over the slot comparing the smallest and largest cleaned row.
+    """
+    names = list(slot)
+    w = Window.partitionBy(*names)
+    body = F.struct(*[F.col(c) for c in values])
+    flagged = cleaned.withColumn("_conflict", ~F.min(body).over(w).eqNullSafe(F.max(body).over(w)))
+    clean = flagged.where(~F.col("_conflict")).drop("_conflict")
+    slots = flagged.where("_conflict").select(*[F.col(c).alias(f"_slot_{c}") for c in names]).distinct()
+    raw = tagged.where("is_clean").withColumns({f"_slot_{c}": e for c, e in slot.items()})
+    conflicting = raw.join(slots, [f"_slot_{c}" for c in names], "left_semi").drop(*[f"_slot_{c}" for c in names])
+    return clean, conflicting.withColumn("dq_reason", F.lit(CONFLICT_REASON))
+
+
 def split_plants(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean rows, quarantine rows) of register snapshots."""
     tagged = Q.classify(raw, plant_rules())
-    clean = clean_plants(tagged.where("is_clean"))
-    rejects = Q.to_quarantine(tagged.where(~F.col("is_clean")), PLANT_SOURCE,
-                              H.run_timestamp("snapshot_date"))
+    slot = {"plant_id": F.col("plant_id"), "snapshot_date": F.col("snapshot_date")}
+    clean, conflicting = _without_conflicts(tagged, clean_plants(tagged.where("is_clean")), slot, PLANT_VALUES)
+    rejected = tagged.where(~F.col("is_clean")).unionByName(conflicting)
+    rejects = Q.to_quarantine(rejected, PLANT_SOURCE, H.run_timestamp("snapshot_date"))
     return clean, rejects
 
 
@@ -88,8 +113,6 @@ def plant_history(raw: DataFrame, seed: DataFrame | None = None) -> DataFrame:
 
 def plant_versions_opened(raw: DataFrame) -> DataFrame:
     """Each version the replay opens, with the digest of the version it closed."""
-    from pyspark.sql import Window
-
     clean, _ = split_plants(raw)
     hist = H.snapshot_versions(clean, "plant_id", "snapshot_date", PLANT_TRACKED, PLANT_VALUES)
     w = Window.partitionBy("plant_id").orderBy("effective_start_date")
@@ -129,9 +152,13 @@ def classify_contracts(raw: DataFrame) -> DataFrame:
 
 def split_contracts(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     tagged = classify_contracts(raw)
-    clean = clean_contracts(tagged.where("is_clean"))
-    rejects = Q.to_quarantine(tagged.where(~F.col("is_clean")), CONTRACT_SOURCE,
-                              H.run_timestamp("snapshot_date"))
+    slot = {"contract_id": F.col("contract_id"), "snapshot_date": F.col("snapshot_date"),
+            "contract_start_date": C.parse_iso_date("contract_start_date")}
+    clean, conflicting = _without_conflicts(
+        tagged, clean_contracts(tagged.where("is_clean")), slot,
+        [c for c in CONTRACT_VALUES if c != "contract_start_date"])
+    rejected = tagged.where(~F.col("is_clean")).unionByName(conflicting)
+    rejects = Q.to_quarantine(rejected, CONTRACT_SOURCE, H.run_timestamp("snapshot_date"))
     return clean, rejects
 
 

@@ -142,10 +142,20 @@ def test_plant_changes_flip_flop_and_untracked(spark):
     assert changes == [("P1", d(1), "new"), ("P1", d(3), "changed"), ("P1", d(5), "changed"), ("P2", d(4), "new")]
 
 
-def test_conflicting_rows_in_one_snapshot_fail(spark):
-    raw = spark.createDataFrame([plant("P1", d(1)), plant("P1", d(1), avail=70.0)], PLANT_MASTER)
-    with pytest.raises(Exception, match="differing rows"):
-        SH.plant_history(raw).collect()
+def test_conflicting_rows_in_one_snapshot_are_quarantined(spark):
+    rows = [plant("P1", d(1)), plant("P1", d(2)), plant("P1", d(2), avail=70.0), plant("P1", d(3), avail=80.0),
+            plant("P2", d(1)), plant("P2", d(1), comm="2011-01-01")]
+    raw = spark.createDataFrame(rows, PLANT_MASTER)
+    got = sorted((r["plant_id"], r["effective_start_date"], r["available_capacity_mw"])
+                 for r in SH.plant_history(raw).collect())
+    # P1 keeps its first version through the conflicting snapshot; P2 never gets a clean row.
+    assert got == [("P1", d(1), 90.0), ("P1", d(3), 80.0)]
+    q = SH.quarantine(raw, spark.createDataFrame([], CONTRACTS)).collect()
+    assert sorted((r["plant_id"], r["snapshot_date"], r["dq_reason"]) for r in q) == [
+        ("P1", d(2), "conflicting_rows"), ("P1", d(2), "conflicting_rows"),
+        ("P2", d(1), "conflicting_rows"), ("P2", d(1), "conflicting_rows")]
+    clean, rejects = SH.split_plants(raw)
+    assert clean.count() + rejects.count() == len(rows)
 
 
 def test_one_snapshot_at_a_time_equals_whole_replay(spark, registers):
