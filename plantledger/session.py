@@ -42,7 +42,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def local_session(app: str = "plantledger", cores: int | str = "*", checkpoint: str | None = None,
                   shuffle_partitions: int = 8) -> SparkSession:
-    """A single-machine session for tests and local runs."""
+    """A single-machine session for tests and local runs.
+
+    ``checkpoint`` is used only when the environment does not already name
+    ``spark.checkpoint.dir``.
+    """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
@@ -55,10 +59,12 @@ def local_session(app: str = "plantledger", cores: int | str = "*", checkpoint:
         # One machine lists files faster itself than through a listing job.
         .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "100000")
     )
-    if checkpoint:
-        builder = builder.config("spark.checkpoint.dir", checkpoint)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    if checkpoint and not spark.conf.get("spark.checkpoint.dir", None):
+    configured = spark.conf.get("spark.checkpoint.dir", None) or \
+        spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if checkpoint and not configured:
+        # Only where the environment names no shared checkpoint folder.
         spark.conf.set("spark.checkpoint.dir", checkpoint)
+        spark.sparkContext.setCheckpointDir(checkpoint)
     return configure(spark)
