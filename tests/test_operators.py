@@ -141,3 +141,15 @@ def test_filters_and_columns_reach_the_scan(spark, sf0001):
     pushed = next(line for line in plan.splitlines() if "PushedFilters" in line)
     assert "IsNotNull(plant_id)" in pushed and "IsNotNull(reading_timestamp)" in pushed
     assert "ReadSchema: struct<plant_id:string,reading_timestamp:timestamp,mw_output:double>" in plan
+
+
+def test_broadcast_only_under_the_bound(spark):
+    from plantledger.operators.joins import broadcast_if_small
+
+    large = spark.range(10).withColumn("v", F.lit(1))
+    assert broadcast_if_small(large, max_rows=5) is large and not large.is_cached
+    small = spark.range(10)
+    hinted = broadcast_if_small(small, max_rows=100)
+    assert "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()
+    assert small.is_cached
+    small.unpersist()
