@@ -9,21 +9,36 @@ import numpy as np
 _ONE = np.uint64(1)
 
 
-def _select(words: np.ndarray, before: np.ndarray, rank: np.ndarray, flip: bool) -> np.ndarray:
-    """Position of the one (with ``flip``: the zero) that has ``rank`` others before it."""
-    at = np.searchsorted(before, rank, "right") - 1
-    word = words[at]
-    if flip:
-        word = ~word
-    left = rank - before[at]
-    place = at * 64
-    for half in (32, 16, 8, 4, 2, 1):
-        inside = np.bitwise_count(word & ((_ONE << np.uint64(half)) - _ONE)).astype(np.int64)
-        beyond = inside <= left
-        left = np.where(beyond, left - inside, left)
-        word = np.where(beyond, word >> np.uint64(half), word)
-        place = place + half * beyond
-    return place
+_LANES = np.uint64(0x0101010101010101)
+_TOPS = np.uint64(0x8080808080808080)
+#: Ones (or zeros) between two entries of the table that a search starts from.
+_STRIDE = 64
+#: Place of the n-th one in a byte.
+_IN_BYTE = np.array([([i for i in range(8) if byte >> i & 1] + [0] * 8)[:8] for byte in range(256)], np.int64)
+
+
+class _Selector:
+    """Finds the one that has a given number of others before it."""
+
+    def __init__(self, words: np.ndarray):
+        self._words = words
+        self._before = np.concatenate([[0], np.cumsum(np.bitwise_count(words), dtype=np.int64)])
+        self._near = np.searchsorted(self._before, np.arange(0, self._before[-1] + _STRIDE, _STRIDE), "right") - 1
+
+    def __call__(self, rank: np.ndarray) -> np.ndarray:
+        at = self._near[rank // _STRIDE]
+        behind = np.flatnonzero(self._before[at + 1] <= rank)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[self._before[at[behind] + 1] <= rank[behind]]
+        word, left = self._words[at], (rank - self._before[at]).astype(np.uint64)
+        # Running counts of the word's eight bytes, all in one multiplication.
+        count = word - ((word >> np.uint64(1)) & np.uint64(0x5555555555555555))
+        count = (count & np.uint64(0x3333333333333333)) + ((count >> np.uint64(2)) & np.uint64(0x3333333333333333))
+        count = ((count + (count >> np.uint64(4))) & np.uint64(0x0F0F0F0F0F0F0F0F)) * _LANES
+        bit = np.bitwise_count((((left * _LANES) | _TOPS) - count) & _TOPS).astype(np.uint64) << np.uint64(3)
+        left -= ((count << np.uint64(8)) >> bit) & np.uint64(0xFF)
+        return at * 64 + bit.astype(np.int64) + _IN_BYTE[(word >> bit) & np.uint64(0xFF), left]
 
 
 @dataclass
@@ -36,9 +51,7 @@ class EliasFano:
     high: np.ndarray
 
     def __post_init__(self):
-        ones = np.concatenate([[0], np.cumsum(np.bitwise_count(self.high), dtype=np.int64)])[:-1]
-        self._ones = ones
-        self._zeros = np.arange(len(ones)) * 64 - ones
+        self._one, self._zero = _Selector(self.high), _Selector(~self.high)
 
     @classmethod
     def of(cls, values: np.ndarray) -> EliasFano:
@@ -64,7 +77,7 @@ class EliasFano:
         return (lanes[bit >> 3] >> (bit & 7).astype(np.uint64)) & ((_ONE << np.uint64(self.low_bits)) - _ONE)
 
     def __getitem__(self, index: np.ndarray) -> np.ndarray:
-        high = _select(self.high, self._ones, index, flip=False) - index
+        high = self._one(index) - index
         return (high.astype(np.uint64) << np.uint64(self.low_bits)) | self._low(index)
 
     def successor(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -74,16 +87,20 @@ class EliasFano:
         last = int(len(self.high) * 64 - self.size - 1)  # highest bucket that the list can name
         inside = high <= last
         high = np.minimum(high, last)
-        begin = np.where(high > 0, _select(self.high, self._zeros, np.maximum(high - 1, 0), flip=True) - high + 1, 0)
-        end = _select(self.high, self._zeros, high, flip=True) - high
+        begin = np.where(high > 0, self._zero(np.maximum(high - 1, 0)) - high + 1, 0)
+        end = self._zero(high) - high
         at = np.where(inside, begin, self.size)
         low = values & ((_ONE << np.uint64(self.low_bits)) - _ONE)
-        equal = np.zeros(len(values), bool)
-        open_ = np.flatnonzero(inside & (begin < end))
+        # Where entries stand close together a bucket is long, so it is halved, not walked through.
+        stop = np.where(inside, end, self.size)
+        open_ = np.flatnonzero(at < stop)
         while len(open_):
-            here = self._low(at[open_])
-            equal[open_] = here == low[open_]
-            open_ = open_[here < low[open_]]
-            at[open_] += 1
-            open_ = open_[at[open_] < end[open_]]
+            middle = (at[open_] + stop[open_]) >> 1
+            below = self._low(middle) < low[open_]
+            at[open_[below]] = middle[below] + 1
+            stop[open_[~below]] = middle[~below]
+            open_ = open_[at[open_] < stop[open_]]
+        equal = np.zeros(len(values), bool)
+        some = np.flatnonzero(inside & (at < end))
+        equal[some] = self._low(at[some]) == low[some]
         return at, equal

@@ -21,13 +21,13 @@ from pyspark.sql import functions as F
 
 from plantledger.llm.elias_fano import EliasFano
 from plantledger.llm.storage import new_folder, written
-from plantledger.llm.textblocks import blocks, slice_hashes, words
+from plantledger.llm.textblocks import blocks, mix, slice_hashes, words
 
 #: Stands for the end of a text among the hashes of its words.
 END = np.uint64(0x5BD1E995A7C15F03)
 #: Taken off every count above one word, and the count an n-gram needs to get a node.
 DISCOUNT, LEAST_COUNT = 0.75, 2
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 4 << 20
 
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 _PACKED = "shard int, keys binary, counts binary"
@@ -107,11 +107,14 @@ class Followers:
                 | {"share": share, "share_book": share_book, "rest": rest, "rest_book": rest_book, "counts": counts.astype(np.int64)})
 
     def find(self, parent: np.ndarray, code: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Node of each follower (-1: none), its place among its siblings, its own share, and the share left to shorter contexts."""
+        """Node of each follower and its place among its siblings (-1: none), its own share, and the share left to shorter contexts.
+
+        A negative code, of a word never seen in training, is found nowhere.
+        """
         first, last = self.begin[parent].astype(np.int64), self.begin[parent + 1].astype(np.int64)
         rest = self.rest_book[self.rest[parent]]
         node, share = np.full(len(parent), -1), np.zeros(len(parent))
-        full = np.flatnonzero(last > first)
+        full = np.flatnonzero((last > first) & (code >= 0))
         base = np.zeros(len(full), np.uint64)
         inner = first[full] > 0
         base[inner] = self.codes[first[full][inner] - 1]
@@ -119,7 +122,7 @@ class Followers:
         hit = equal & (at < last[full])
         node[full[hit]] = at[hit]
         share[full[hit]] = self.share_book[self.share[at[hit]]]
-        return node, node - first, share, rest
+        return node, np.where(node >= 0, node - first, -1), share, rest
 
 
 @dataclass
@@ -146,7 +149,8 @@ class Trie:
 
     def each_shard(self, shards: np.ndarray, number: int) -> Iterator[tuple[object, np.ndarray]]:
         """The level of every shard that ``shards`` names, with the rows that name it."""
-        order = np.argsort(shards, kind="stable")
+        # Sixteen-bit keys sort in linear time.
+        order = np.argsort((shards + 1).astype(np.uint16) if self.shard_bits < 16 else shards, kind="stable")
         present, begin = np.unique(shards[order], return_index=True)
         for shard, rows in zip(present.tolist(), np.split(order, begin[1:])):
             if shard >= 0 and (level := self.level(number, shard)) is not None:
@@ -189,18 +193,24 @@ class Trace:
     def descend(self, trie: Trie, number: int) -> None:
         """Go one word further back: refine each token's chance by the longer context."""
         known = np.flatnonzero(~self.opening[1:] & (self.node[:-1] >= 0)) + 1
-        parent, code, shards = self.node[known - 1], np.maximum(self.code[known], 0), self.shard[known - 1]
-        missing = self.code[known] < 0
-        node, place = np.full(len(self.node), -1), np.full(len(self.node), -1)
-        shard = np.full(len(self.node), -1)
+        # Equal n-grams of a block are looked up once.
+        key = mix((self.node[known - 1] << 16 | self.shard[known - 1]).astype(np.uint64)) ^ self.code[known].astype(np.uint64)
+        _, first, inverse = np.unique(key, return_index=True, return_inverse=True)
+        first = known[first]
+        parent, code, shards = self.node[first - 1], self.code[first], self.shard[first - 1]
+        node, place = np.full((2, len(first)), -1)
+        share, rest = np.zeros(len(first)), np.ones(len(first))
         for level, rows in trie.each_shard(shards, number):
-            found, sibling, share, rest = level.find(parent[rows], code[rows])
-            absent = missing[rows]
-            found[absent], share[absent] = -1, 0
-            to = known[rows]
-            node[to], place[to], shard[to] = found, np.where(found >= 0, sibling, -1), shards[rows]
-            self.chance[to] = share + rest * self.chance[to]
-        self.node, self.code, self.shard = node, place, shard
+            node[rows], place[rows], share[rows], rest[rows] = level.find(parent[rows], code[rows])
+        self.chance[known] = share[inverse] + rest[inverse] * self.chance[known]
+        self.node, self.code, self.shard = _spread(known, len(self.node), node[inverse], place[inverse], shards[inverse])
+
+
+def _spread(rows: np.ndarray, size: int, *columns: np.ndarray) -> np.ndarray:
+    """Columns of ``size`` rows that hold the given values at ``rows`` and -1 elsewhere."""
+    out = np.full((len(columns), size), -1)
+    out[:, rows] = columns
+    return out
 
 
 def _within(hashes: np.ndarray, shard_bits: int) -> np.ndarray:
