@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from plantledger.llm.cells import tiles
 from plantledger.llm.components import components, forest
 
-#: Pivots over all labels, and vectors of a cell compared in one task.
-PIVOTS, CELL_ROWS = 512, 2048
+#: Most pivots over all labels, and vectors of a cell compared in one task.
+PIVOTS, CELL_ROWS = 512, 8192
 
 _CLASS = "label string, holder bigint, copies bigint, vector array<double>"
 
@@ -52,7 +52,8 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.98, id_column: str
                .agg(F.min("id").alias("holder"), F.count(F.lit(1)).alias("copies"))
                .select("label", "holder", "copies", "vector").checkpoint())
 
-    share = pivots / max(classes.count(), 1)
+    # More pivots than cells need would only copy vectors to more places.
+    share = min(pivots / max(classes.count(), 1), 1 / CELL_ROWS)
     chosen = (classes.where(F.pmod(F.xxhash64("holder", F.lit("pivot")), F.lit(1 << 30)) < share * (1 << 30))
               .select("label", "vector").limit(2 * pivots).toArrow())
     by_label: dict[str, np.ndarray] = {}
@@ -74,7 +75,10 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.98, id_column: str
                     apart = np.sqrt(np.maximum(0, 2 - 2 * unit @ cells.T))
                     nearest = apart.argmin(1)
                     # A vector within reach of one in cell c is at most twice the reach nearer to its own pivot.
-                    row, cell = np.nonzero(apart - apart.min(1, keepdims=True) <= 2 * reach)
+                    own = apart.min(1, keepdims=True)
+                    between = np.sqrt(np.maximum(0, 2 - 2 * cells @ cells.T))[nearest]
+                    # The plane halfway between the two pivots must lie within reach as well.
+                    row, cell = np.nonzero((apart - own <= 2 * reach) & (apart ** 2 - own ** 2 <= 2 * between * reach + 1e-9))
                     home = cell == nearest[row]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([f"{name}:{c}" for c in cell], pa.string()), pa.array(home), mine.column("holder").take(pa.array(row)),
