@@ -2,8 +2,8 @@
 
 Double sums depend on the order Spark happens to add partial results, so two
 runs of one job can differ in the last bit. Money and energy are summed as
-scaled 64-bit integers instead: exact, associative, and as cheap as a long sum
-inside codegen. The scale covers every measure the feeds carry (at most 4
+scaled integers instead, held as decimals so that no sum overflows: exact and
+associative. The scale covers every measure the feeds carry (at most 4
 decimals) with two digits to spare.
 """
 
@@ -18,7 +18,7 @@ SCALE = 1_000_000
 
 
 def scaled(c: str | Column) -> Column:
-    return F.rint(col(c) * F.lit(float(SCALE))).cast("bigint")
+    return F.rint(col(c) * F.lit(float(SCALE))).cast("decimal(20,0)")
 
 
 def exact_sum(c: str | Column) -> Column:

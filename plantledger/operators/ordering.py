@@ -16,7 +16,8 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "positio
     has one row per partition, so it is bounded by the partition count and is
     broadcast.
     """
-    ranged = df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id())
+    # Range borders come from a sample that each run draws anew, so counts and positions must share one copy.
+    ranged = df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id()).checkpoint()
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_pid",

@@ -2,9 +2,8 @@
 
 Every right side of a left join is first made unique on the join key (one
 current contract per plant, fuel and invoices summed per plant-month), so
-joins never multiply fact rows. The reading fact broadcasts the plant dimension
-after counting it (``operators.joins``); other joins are between aggregates
-and are left to Spark, with adaptive execution splitting skewed keys.
+joins never multiply fact rows. How a join runs is left to Spark, which knows
+the tables' sizes at run time and splits skewed keys.
 """
 
 from __future__ import annotations
@@ -15,7 +14,6 @@ from pyspark.sql import functions as F
 from plantledger.functions import measures as M
 from plantledger.functions.aggregates import exact_avg, exact_sum
 from plantledger.operators.history import current_rows
-from plantledger.operators.joins import broadcast_if_small
 
 DIM_PLANT_COLUMNS = [
     "plant_key", "plant_id", "plant_name", "location", "region", "installed_capacity_mw",
@@ -107,10 +105,10 @@ def fact_generation(readings: DataFrame, dim_plant: DataFrame, run_ts: str | Non
     Readings without a current plant (orphans, NULL ids) are kept with NULL
     dimension columns.
     """
-    dim = broadcast_if_small(dim_plant.select(
+    dim = dim_plant.select(
         "plant_id", "plant_key", "contract_id", F.col("client_name").alias("_client_name"),
         "installed_capacity_mw", "contracted_capacity_mw", "tariff_usd_per_mwh",
-    ))
+    )
     joined = readings.join(dim, "plant_id", "left")
     return joined.select(
         "reading_id", "plant_id", "plant_key", "contract_id",

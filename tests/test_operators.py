@@ -143,13 +143,31 @@ def test_filters_and_columns_reach_the_scan(spark, sf0001):
     assert "ReadSchema: struct<plant_id:string,reading_timestamp:timestamp,mw_output:double>" in plan
 
 
-def test_broadcast_only_under_the_bound(spark):
-    from plantledger.operators.joins import broadcast_if_small
-
-    large = spark.range(10).withColumn("v", F.lit(1))
-    assert broadcast_if_small(large, max_rows=5) is large and not large.is_cached
-    small = spark.range(10)
-    hinted = broadcast_if_small(small, max_rows=100)
-    assert "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()
-    assert small.is_cached
-    small.unpersist()
+def test_facts_follow_a_replaced_register(spark, sf0001, scratch_dir):
+    import shutil
+
+    from plantledger.plans import queries as Q
+
+    for feed in ("scada_plant_hourly", "erp_contracts"):
+        shutil.copy(f"{sf0001}/{feed}.parquet", scratch_dir)
+    register = spark.read.parquet(f"{sf0001}/erp_plant_master.parquet")
+    path = f"{scratch_dir}/erp_plant_master.parquet"
+    register.where("plant_id = 'PLT000001'").write.parquet(path)
+    before = Q.fact_totals(spark, scratch_dir).first().asDict()
+    register.write.mode("overwrite").parquet(path)
+    after = Q.fact_totals(spark, scratch_dir).first().asDict()
+    assert after == Q.fact_totals(spark, sf0001).first().asDict() != before
+
+
+def test_large_sums_are_exact(spark):
+    from plantledger.functions.aggregates import exact_avg, exact_sum
+
+    rows = spark.range(1000).select(F.lit(2e11 + 0.25).alias("v"))
+    assert rows.agg(exact_sum("v"), exact_avg("v")).first()[:] == (2e14 + 250, 2e11 + 0.25)
+
+
+def test_positions_of_millions_of_rows(spark):
+    rows = spark.range(3_000_000).select(F.md5(F.col("id").cast("string")).alias("k")).repartition(6)
+    out = global_position(rows, [F.col("k")])
+    found = out.agg(F.count("k"), F.count_distinct("position"), F.min("position"), F.max("position")).first()
+    assert found[:] == (3_000_000, 3_000_000, 1, 3_000_000)
