@@ -27,9 +27,9 @@ def merge_intervals(df: DataFrame, key: str, start: str, end: str, item: str,
     """Union of ``[start, end)`` intervals per ``key``; touching intervals merge.
 
     Returns ``key, merged_start, merged_end, items`` where ``items`` counts the
-    rows merged (deduplicate ``item`` first when repeats must not count).
+    distinct values of ``item`` merged. Repeated rows change nothing.
     """
-    rows = df.select(key, start, end, item).withColumn(
+    rows = df.select(key, start, end, item).distinct().withColumn(
         "_b", F.date_trunc(bucket_unit, F.col(start))
     )
     # How far intervals of all earlier buckets of the key reach.
@@ -58,5 +58,5 @@ def merge_intervals(df: DataFrame, key: str, start: str, end: str, item: str,
     return rows.groupBy(key, "_seg").agg(
         F.min(start).alias("merged_start"),
         F.max(end).alias("merged_end"),
-        F.count(F.lit(1)).alias("items"),
+        F.count_distinct(item).alias("items"),
     ).drop("_seg")

@@ -7,16 +7,22 @@ first run over whole feeds. Reporting date and load time are the
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantledger.plans import billing_periods as BP
 from plantledger.plans import gold as G
+from plantledger.plans import publishing
 from plantledger.plans import reports as R
 from plantledger.plans import silver_history as SH
 from plantledger.plans import incremental_jobs as IJ
 from plantledger.plans.lakehouse import Lakehouse
 from plantledger.schemas import FEEDS
-from plantledger.session import configure
+from plantledger.session import checkpoint_dir, configure
+from plantledger.sources.feeds import feed_exists
 
 # Point-in-time date of the register view.
 PLANTS_AS_OF_DATE = "2024-06-15"
@@ -32,7 +38,7 @@ def _feeds(lh: Lakehouse) -> dict[str, DataFrame]:
 
 # silver and gold tables
 def silver_plant_master(spark, feeds_dir):
-    return _lh(spark, feeds_dir).plant_history
+    return SH.capacity_checked(_lh(spark, feeds_dir).plant_history)
 
 
 def silver_contracts(spark, feeds_dir):
@@ -307,18 +313,30 @@ def feed_quality_scorecard(spark, feeds_dir):
     return R.feed_quality_scorecard(_feeds(_lh(spark, feeds_dir)))
 
 
+# Feeds that each silver and gold table is built from.
+REGISTERS = ["erp_plant_master", "erp_contracts"]
+TABLE_SOURCES = {
+    ("silver", "plant_master", "plant_history"): ["erp_plant_master"],
+    ("silver", "contracts", "contract_history"): ["erp_contracts"],
+    ("silver", "plant_readings", "readings"): ["scada_plant_hourly"],
+    ("silver", "equipment_alarms", "alarms"): ["scada_equipment_alarms"],
+    ("silver", "invoices", "invoices"): ["erp_invoices"],
+    ("silver", "fuel_deliveries", "fuel"): ["erp_fuel_deliveries"],
+    ("silver", "dq_quarantine", "quarantine"): REGISTERS,
+    ("gold", "dim_plants", "dim_plants"): REGISTERS,
+    ("gold", "dim_contracts", "dim_contracts"): REGISTERS,
+    ("gold", "fact_generation", "fact_generation"): [*REGISTERS, "scada_plant_hourly"],
+    ("gold", "fact_monthly_performance", "fact_monthly"): [*REGISTERS, "scada_plant_hourly", "erp_fuel_deliveries", "erp_invoices"],
+}
+
+
 def table_row_counts(spark, feeds_dir):
+    """Rows of every feed and table; NULL for a missing feed and for tables that need it."""
     lh = _lh(spark, feeds_dir)
-    tables = [("raw", name, lh.feed(name)) for name in FEEDS]
-    tables += [
-        ("silver", "plant_master", lh.plant_history), ("silver", "contracts", lh.contract_history),
-        ("silver", "plant_readings", lh.readings), ("silver", "equipment_alarms", lh.alarms),
-        ("silver", "invoices", lh.invoices), ("silver", "fuel_deliveries", lh.fuel),
-        ("silver", "dq_quarantine", lh.quarantine),
-        ("gold", "dim_plants", lh.dim_plants), ("gold", "dim_contracts", lh.dim_contracts),
-        ("gold", "fact_generation", lh.fact_generation),
-        ("gold", "fact_monthly_performance", lh.fact_monthly),
-    ]
+    present = {name for name in FEEDS if feed_exists(spark, feeds_dir, name)}
+    tables = [("raw", name, lh.feed(name) if name in present else None) for name in FEEDS]
+    tables += [(layer, name, getattr(lh, table) if present.issuperset(sources) else None)
+               for (layer, name, table), sources in TABLE_SOURCES.items()]
     return R.table_row_counts(tables)
 
 
@@ -356,3 +374,30 @@ def contract_changes_between_snapshots(spark, feeds_dir):
 
 def fuel_heat_rate_monthly(spark, feeds_dir):
     return R.fuel_heat_rate_monthly(_lh(spark, feeds_dir).readings)
+
+
+# plant-months: availability, ratings, prices and closing
+def plant_availability_by_hours(spark, feeds_dir):
+    return BP.availability_by_hours(_lh(spark, feeds_dir).raw_readings)
+
+
+def rated_output_compliance(spark, feeds_dir):
+    lh = _lh(spark, feeds_dir)
+    return BP.output_above_rating(lh.raw_readings, lh.plant_history)
+
+
+def invoice_price_audit(spark, feeds_dir):
+    lh = _lh(spark, feeds_dir)
+    return BP.invoice_price_audit(lh.invoices, lh.contract_history)
+
+
+def monthly_close_restatement(spark, feeds_dir):
+    lh = _lh(spark, feeds_dir)
+    return BP.monthly_close_restatement(lh.raw_readings, lh.raw_fuel)
+
+
+def checked_monthly_publish(spark, feeds_dir):
+    """Publishes into a new folder of the session's shared checkpoint folder."""
+    lh = _lh(spark, feeds_dir)
+    folder = os.path.join(checkpoint_dir(lh.spark), f"published-{uuid.uuid4().hex[:12]}")
+    return publishing.publish_monthly(lh.spark, lh.raw_plants, lh.raw_contracts, lh.raw_readings, folder)

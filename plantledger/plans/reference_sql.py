@@ -647,7 +647,7 @@ FROM (
   FROM (
     SELECT *, max(resolved_timestamp) OVER (PARTITION BY plant_id ORDER BY alarm_timestamp, resolved_timestamp, alarm_id
                                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach
-    FROM (SELECT DISTINCT ON (alarm_id) * FROM silver_equipment_alarms)
+    FROM silver_equipment_alarms
     WHERE severity = 'CRITICAL' AND resolved_timestamp > alarm_timestamp))
 GROUP BY plant_id, grp
 """)
@@ -921,3 +921,72 @@ FROM (SELECT plant_id, {ym("reading_timestamp")} AS reading_ym, {xsum("fuel_cons
         {xsum("energy_mwh")} AS energy_mwh, {xavg("heat_rate_btu_kwh")} AS sensor_heat_rate_btu_kwh
       FROM silver_plant_readings WHERE plant_id IS NOT NULL AND reading_timestamp IS NOT NULL GROUP BY ALL)
 """)
+
+LATEST_READINGS = """(SELECT DISTINCT ON (reading_id) * FROM silver_plant_readings
+                      ORDER BY reading_id, export_file DESC)"""
+
+PLANT_AVAILABILITY_BY_HOURS = _q(f"""
+SELECT m.plant_id, {ym("m.month")} AS ym, CAST(24 * day(last_day(m.month)) AS INTEGER) AS period_hours,
+  CAST(3 * count(s.hours) AS INTEGER) AS reported_hours, coalesce(sum(s.hours), 0.0) AS available_hours,
+  coalesce(sum(s.hours), 0.0) / (24 * day(last_day(m.month))) * 100 AS availability_pct
+FROM (SELECT plant_id, CAST(unnest(generate_series(date_trunc('month', min(reading_date)), max(reading_date),
+                                                   INTERVAL 1 MONTH)) AS DATE) AS month
+      FROM {LATEST_READINGS} WHERE plant_id IS NOT NULL AND reading_date IS NOT NULL GROUP BY plant_id) m
+LEFT JOIN (SELECT plant_id, reading_date, reading_hour // 3 AS slot, avg(is_available) * 3 AS hours
+           FROM {LATEST_READINGS} WHERE plant_id IS NOT NULL AND reading_date IS NOT NULL GROUP BY ALL) s
+  ON s.plant_id = m.plant_id AND date_trunc('month', s.reading_date) = m.month
+GROUP BY m.plant_id, m.month
+""")
+
+RATED_OUTPUT_COMPLIANCE = _q(f"""
+SELECT plant_id, ym, count(*) AS readings, count(*) FILTER (WHERE rating IS NULL) AS unrated_readings,
+  count(*) FILTER (WHERE mw_output > rating) AS over_readings,
+  max(mw_output - rating) FILTER (WHERE mw_output > rating) AS peak_excess_mw
+FROM (SELECT plant_id, {ym("reading_date")} AS ym, mw_output,
+        (SELECT max(available_capacity_mw) FROM silver_plant_master v WHERE v.plant_id = r.plant_id
+           AND effective_start_date <= reading_date AND reading_date < effective_end_date) AS rating
+      FROM {LATEST_READINGS} r WHERE plant_id IS NOT NULL AND reading_date IS NOT NULL)
+GROUP BY ALL
+""")
+
+INVOICE_PRICE_AUDIT = _q(f"""
+SELECT invoice_id, contract_id, plant_id, billing_period, tariff_usd_per_mwh, contracted_capacity_mw, charged_usd,
+  expected_usd, CASE WHEN abs(charged_usd - expected_usd) <= 0.01 THEN 0.0::DOUBLE ELSE charged_usd - expected_usd END AS overcharge_usd
+FROM (SELECT i.invoice_id, i.contract_id, i.plant_id, i.billing_period, v.tariff_usd_per_mwh, v.contracted_capacity_mw,
+        energy_charge_usd + capacity_charge_usd AS charged_usd,
+        energy_delivered_mwh * v.tariff_usd_per_mwh + 1000.0::DOUBLE * v.contracted_capacity_mw AS expected_usd
+      FROM silver_invoices i LEFT JOIN silver_contracts v ON v.contract_id = i.contract_id
+        AND v.effective_start_date <= {pdate("(i.billing_period || '-01')")}
+        AND {pdate("(i.billing_period || '-01')")} < v.effective_end_date)
+""")
+
+
+def _month_figures(table: str, key: str, date: str, value: str) -> str:
+    """Rows (id, plant, month, closed or not, value) of the closed and of the final figures, month by month."""
+    landed = "strptime(regexp_extract(export_file, '[0-9]{8}'), '%Y%m%d')"
+    return f"""
+  SELECT id, plant_id, ym, closed, v FROM (
+    SELECT DISTINCT ON (m.ym, t.{key}) t.{key} AS id, plant_id, m.ym, true AS closed, t.{date} AS d, t.{value} AS v
+    FROM {table} t JOIN (SELECT DISTINCT {ym(date)} AS ym, date_trunc('month', {date}) + INTERVAL 1 MONTH AS close
+                         FROM {table} WHERE {date} IS NOT NULL) m ON {landed} <= m.close
+    ORDER BY m.ym, t.{key}, export_file DESC) WHERE plant_id IS NOT NULL AND {ym("d")} = ym
+  UNION ALL
+  SELECT id, plant_id, {ym("d")}, false, v FROM (
+    SELECT DISTINCT ON ({key}) {key} AS id, plant_id, {date} AS d, {value} AS v FROM {table} ORDER BY {key}, export_file DESC)
+  WHERE plant_id IS NOT NULL AND d IS NOT NULL"""
+
+
+MONTHLY_CLOSE_RESTATEMENT = _q(f"""
+SELECT plant_id, ym,
+  coalesce({xsum("CASE WHEN kind = 'r' AND closed THEN v END")}, 0.0) AS closed_energy_mwh,
+  coalesce({xsum("CASE WHEN kind = 'r' AND NOT closed THEN v END")}, 0.0) AS final_energy_mwh,
+  coalesce({xsum("CASE WHEN kind = 'f' AND closed THEN v END")}, 0.0) AS closed_fuel_cost_usd,
+  coalesce({xsum("CASE WHEN kind = 'f' AND NOT closed THEN v END")}, 0.0) AS final_fuel_cost_usd,
+  count(*) FILTER (WHERE kind = 'r' AND late) AS late_readings,
+  count(*) FILTER (WHERE kind = 'f' AND late) AS late_deliveries
+FROM (SELECT *, NOT closed AND NOT bool_or(closed) OVER (PARTITION BY kind, id, plant_id, ym) AS late FROM (
+  SELECT 'r' AS kind, * FROM ({_month_figures("silver_plant_readings", "reading_id", "reading_date", "energy_mwh")})
+  UNION ALL
+  SELECT 'f', * FROM ({_month_figures("silver_fuel_deliveries", "delivery_id", "delivery_date", "total_cost_usd")})))
+GROUP BY plant_id, ym
+""")

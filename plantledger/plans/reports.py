@@ -8,7 +8,7 @@ plant-month) or over small dimension tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantledger.functions import measures as M
@@ -268,7 +268,7 @@ def equipment_alarm_stats(alarms: DataFrame) -> DataFrame:
 
 def merged_critical_downtime(alarms: DataFrame) -> DataFrame:
     """Outages per plant: critical alarm intervals merged where they overlap or touch."""
-    crit = unique_alarms(alarms).where(
+    crit = alarms.where(
         (F.col("severity") == "CRITICAL") & (F.col("resolved_timestamp") > F.col("alarm_timestamp"))
     )
     merged = merge_intervals(crit, "plant_id", "alarm_timestamp", "resolved_timestamp", "alarm_id")
@@ -779,8 +779,7 @@ def table_row_counts(tables: list[tuple[str, str, DataFrame | None]]) -> DataFra
         out = part if out is None else out.unionByName(part)
     missing = [(layer, name) for layer, name, df in tables if df is None]
     if missing:
-        spark = next(df for _, _, df in tables if df is not None).sparkSession
-        miss = spark.createDataFrame(missing, "layer string, table_name string").withColumn(
+        miss = SparkSession.active().createDataFrame(missing, "layer string, table_name string").withColumn(
             "row_count", F.lit(None).cast("bigint"))
         out = miss if out is None else out.unionByName(miss)
     return out

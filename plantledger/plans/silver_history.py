@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantledger.functions import cleaning as C
@@ -111,6 +111,17 @@ def plant_history(raw: DataFrame, seed: DataFrame | None = None) -> DataFrame:
     return out.select(*PLANT_HISTORY_COLUMNS)
 
 
+def above_installed() -> Column:
+    return F.col("available_capacity_mw") > F.col("installed_capacity_mw")
+
+
+def capacity_checked(history: DataFrame) -> DataFrame:
+    """The same history; writing it fails if any version's available capacity exceeds the installed one."""
+    message = F.concat(F.lit("available capacity above installed capacity: plant "), F.col("plant_id"))
+    return history.withColumn("available_capacity_mw", F.when(above_installed(), F.raise_error(message))
+                              .otherwise(F.col("available_capacity_mw")))
+
+
 def plant_versions_opened(raw: DataFrame) -> DataFrame:
     """Each version the replay opens, with the digest of the version it closed."""
     clean, _ = split_plants(raw)
@@ -176,7 +187,7 @@ def quarantine(raw_plants: DataFrame, raw_contracts: DataFrame) -> DataFrame:
 
 def capacity_violations(raw_plants: DataFrame, history: DataFrame) -> DataFrame:
     """Register rows and history versions whose available capacity exceeds installed."""
-    over = F.col("available_capacity_mw") > F.col("installed_capacity_mw")
+    over = above_installed()
     raw = raw_plants.where(over).select(
         F.lit("raw").alias("stage"), "plant_id",
         F.col("snapshot_date").alias("snapshot_or_start"),

@@ -15,6 +15,10 @@ from pyspark.sql.utils import AnalysisException
 from plantledger.schemas import FEEDS
 
 
+# What the CSV parser puts for an empty field: no export holds this text, so that empty text stays distinct from NULL.
+ABSENT = "\u0001absent\u0001"
+
+
 def feed_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
@@ -25,15 +29,29 @@ def read_feed(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def read_feed_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Headed CSV export files of one feed, read with its declared schema."""
+    """Headed CSV export files of one feed, at any depth below ``path``, read with its declared schema.
+
+    An empty field is NULL and a pair of quotes is empty text; quotes inside text are
+    doubled, and quoted text may hold line breaks. A file is read by one task.
+    """
     return (
         spark.read.schema(FEEDS[name].schema)
-        .option("header", True)
-        .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
+        .options(header=True, multiLine=True, escape='"', nullValue=ABSENT, recursiveFileLookup=True,
+                 timestampFormat="yyyy-MM-dd HH:mm:ss[.SSSSSS]", mode="FAILFAST")
         .csv(path)
     )
 
 
+def feed_exists(spark: SparkSession, base_dir: str, name: str) -> bool:
+    try:
+        read_feed(spark, base_dir, name)
+        return True
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+
+
 def read_table(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame | None:
     """A stored Parquet table, or None when it does not exist yet (first run)."""
     try:
