@@ -11,8 +11,6 @@ _ONE = np.uint64(1)
 
 _LANES = np.uint64(0x0101010101010101)
 _TOPS = np.uint64(0x8080808080808080)
-#: Ones (or zeros) between two entries of the table that a search starts from.
-_STRIDE = 64
 #: Place of the n-th one in a byte.
 _IN_BYTE = np.array([([i for i in range(8) if byte >> i & 1] + [0] * 8)[:8] for byte in range(256)], np.int64)
 
@@ -23,14 +21,9 @@ class _Selector:
     def __init__(self, words: np.ndarray):
         self._words = words
         self._before = np.concatenate([[0], np.cumsum(np.bitwise_count(words), dtype=np.int64)])
-        self._near = np.searchsorted(self._before, np.arange(0, self._before[-1] + _STRIDE, _STRIDE), "right") - 1
 
     def __call__(self, rank: np.ndarray) -> np.ndarray:
-        at = self._near[rank // _STRIDE]
-        behind = np.flatnonzero(self._before[at + 1] <= rank)
-        while len(behind):
-            at[behind] += 1
-            behind = behind[self._before[at[behind] + 1] <= rank[behind]]
+        at = np.searchsorted(self._before, rank, "right") - 1
         word, left = self._words[at], (rank - self._before[at]).astype(np.uint64)
         # Running counts of the word's eight bytes, all in one multiplication.
         count = word - ((word >> np.uint64(1)) & np.uint64(0x5555555555555555))

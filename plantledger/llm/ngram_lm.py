@@ -111,14 +111,16 @@ class Followers:
 
         A negative code, of a word never seen in training, is found nowhere.
         """
-        first, last = self.begin[parent].astype(np.int64), self.begin[parent + 1].astype(np.int64)
-        rest = self.rest_book[self.rest[parent]]
+        # Many followers share a context, so what depends on the context alone is read once.
+        context, of = np.unique(parent, return_inverse=True)
+        first, last = self.begin[context].astype(np.int64), self.begin[context + 1].astype(np.int64)
+        base = np.zeros(len(context), np.uint64)
+        inner = (last > first) & (first > 0)
+        base[inner] = self.codes[first[inner] - 1]
+        first, last, base, rest = first[of], last[of], base[of], self.rest_book[self.rest[context]][of]
         node, share = np.full(len(parent), -1), np.zeros(len(parent))
         full = np.flatnonzero((last > first) & (code >= 0))
-        base = np.zeros(len(full), np.uint64)
-        inner = first[full] > 0
-        base[inner] = self.codes[first[full][inner] - 1]
-        at, equal = self.codes.successor(base + code[full].astype(np.uint64) + np.uint64(1))
+        at, equal = self.codes.successor(base[full] + code[full].astype(np.uint64) + np.uint64(1))
         hit = equal & (at < last[full])
         node[full[hit]] = at[hit]
         share[full[hit]] = self.share_book[self.share[at[hit]]]
