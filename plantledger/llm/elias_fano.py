@@ -18,13 +18,12 @@ _IN_BYTE = np.array([([i for i in range(8) if byte >> i & 1] + [0] * 8)[:8] for
 class _Selector:
     """Finds the one that has a given number of others before it."""
 
-    def __init__(self, words: np.ndarray):
-        self._words = words
-        self._before = np.concatenate([[0], np.cumsum(np.bitwise_count(words), dtype=np.int64)])
+    def __init__(self, words: np.ndarray, before: np.ndarray, flip: int = 0):
+        self._words, self._before, self._flip = words, before, np.uint64(flip)
 
     def __call__(self, rank: np.ndarray) -> np.ndarray:
         at = np.searchsorted(self._before, rank, "right") - 1
-        word, left = self._words[at], (rank - self._before[at]).astype(np.uint64)
+        word, left = self._words[at] ^ self._flip, (rank - self._before[at]).astype(np.uint64)
         # Running counts of the word's eight bytes, all in one multiplication.
         count = word - ((word >> np.uint64(1)) & np.uint64(0x5555555555555555))
         count = (count & np.uint64(0x3333333333333333)) + ((count >> np.uint64(2)) & np.uint64(0x3333333333333333))
@@ -36,15 +35,21 @@ class _Selector:
 
 @dataclass
 class EliasFano:
-    """A list that never falls: low bits side by side, high bits in unary with counts per word."""
+    """A list that never falls: low bits side by side, high bits in unary.
+
+    ``ones`` and ``zeros`` count the high bits before each word. They are part of the list,
+    so that a list mapped from a file takes no memory of its own.
+    """
 
     size: int
     low_bits: int
     low: np.ndarray
     high: np.ndarray
+    ones: np.ndarray
+    zeros: np.ndarray
 
     def __post_init__(self):
-        self._one, self._zero = _Selector(self.high), _Selector(~self.high)
+        self._one, self._zero = _Selector(self.high, self.ones), _Selector(self.high, self.zeros, (1 << 64) - 1)
 
     @classmethod
     def of(cls, values: np.ndarray) -> EliasFano:
@@ -62,7 +67,9 @@ class EliasFano:
         place = (values >> np.uint64(low_bits)).astype(np.int64) + np.arange(size)
         bits = np.zeros(((int(place[-1]) if size else 0) // 64 + 2) * 64, np.uint8)
         bits[place] = 1
-        return cls(size, low_bits, packed, np.packbits(bits, bitorder="little").view("<u8"))
+        high = np.packbits(bits, bitorder="little").view("<u8")
+        ones = np.concatenate([[0], np.cumsum(np.bitwise_count(high), dtype=np.int64)])
+        return cls(size, low_bits, packed, high, ones, np.arange(len(ones)) * 64 - ones)
 
     def _low(self, index: np.ndarray) -> np.ndarray:
         lanes = np.ndarray(shape=(len(self.low) - 7,), dtype="<u8", buffer=self.low, strides=(1,))

@@ -21,13 +21,13 @@ from pyspark.sql import functions as F
 
 from plantledger.llm.elias_fano import EliasFano
 from plantledger.llm.storage import new_folder, written
-from plantledger.llm.textblocks import blocks, mix, slice_hashes, words
+from plantledger.llm.textblocks import blocks, flat_bytes, mix, slice_hashes, words
 
 #: Stands for the end of a text among the hashes of its words.
 END = np.uint64(0x5BD1E995A7C15F03)
-#: Taken off every count above one word, and the count an n-gram needs to get a node.
-DISCOUNT, LEAST_COUNT = 0.75, 2
-BLOCK_BYTES = 4 << 20
+#: Taken off the count of every n-gram above one word, and left to shorter contexts.
+DISCOUNT = 0.75
+BLOCK_BYTES = 2 << 20
 
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 _PACKED = "shard int, keys binary, counts binary"
@@ -60,12 +60,13 @@ def _load(path: str) -> dict[str, np.ndarray]:
 
 
 def _pack_list(name: str, values: EliasFano) -> dict[str, np.ndarray]:
-    return {f"{name}_shape": np.array([values.size, values.low_bits]), f"{name}_low": values.low, f"{name}_high": values.high}
+    return {f"{name}_shape": np.array([values.size, values.low_bits]), f"{name}_low": values.low, f"{name}_high": values.high,
+            f"{name}_ones": values.ones, f"{name}_zeros": values.zeros}
 
 
 def _unpack_list(name: str, arrays: dict[str, np.ndarray]) -> EliasFano:
     size, low_bits = arrays[f"{name}_shape"].tolist()
-    return EliasFano(size, low_bits, arrays[f"{name}_low"], arrays[f"{name}_high"])
+    return EliasFano(size, low_bits, *(arrays[f"{name}_{part}"] for part in ("low", "high", "ones", "zeros")))
 
 
 def quantised(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -104,7 +105,8 @@ class Followers:
         rest = np.clip(1 - np.bincount(parent, share, len(parent_counts)), 1e-9, 1)
         (share, share_book), (rest, rest_book) = quantised(share), quantised(rest)
         return (_pack_list("begin", EliasFano.of(begin)) | _pack_list("codes", EliasFano.of((np.cumsum(last) - last)[parent] + code + 1))
-                | {"share": share, "share_book": share_book, "rest": rest, "rest_book": rest_book, "counts": counts.astype(np.int64)})
+                | {"share": share, "share_book": share_book, "rest": rest, "rest_book": rest_book,
+                   "counts": counts.astype(np.min_scalar_type(int(counts.max(initial=0))))})
 
     def find(self, parent: np.ndarray, code: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Node of each follower and its place among its siblings (-1: none), its own share, and the share left to shorter contexts.
@@ -224,27 +226,29 @@ def _packed(shards: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.Reco
     present, begin = np.unique(shards, return_index=True)
     return pa.RecordBatch.from_arrays(
         [pa.array(present.astype(np.int32)), *[pa.array([part.tobytes() for part in np.split(a, begin[1:])] if len(a) else [], pa.binary())
-                                              for a in (keys, counts.astype(np.int64))]], names=["shard", "keys", "counts"])
+                                              for a in (keys, counts.astype(np.uint32))]], names=["shard", "keys", "counts"])
 
 
 def _summed(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    keys = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint64)
-    counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.int64)
+    keys, counts = (np.concatenate([np.zeros(0, np.uint8), *(flat_bytes(part)[0] for part in table[name].chunks)]).view(kind)
+                    for name, kind in (("keys", np.uint64), ("counts", np.uint32)))
     order = np.argsort(keys, kind="stable")
-    keys, begin = np.unique(keys[order], return_index=True)
-    return keys, np.add.reduceat(counts[order], begin) if len(keys) else counts
+    keys, counts = keys[order], counts[order]
+    begin = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else order
+    return keys[begin], np.add.reduceat(counts, begin, dtype=np.int64) if len(keys) else counts.astype(np.int64)
 
 
 def train(texts: DataFrame, order: int, shard_bits: int | None = None) -> Trie:
     """Count all n-grams of the column ``text`` up to ``order`` words and write the trie's levels.
 
     Every count covers all texts. A block's equal n-grams are summed before they are
-    shuffled; n-grams seen once get no node, and leave their share to shorter contexts.
-    The driver holds one path and two totals per shard.
+    shuffled, and every n-gram gets a node, those seen once too. There are two to four
+    shards to a shuffle partition, for a task holds one shard at a time. The driver holds
+    one path and two totals per shard.
     """
     spark = texts.sparkSession
     if shard_bits is None:
-        shard_bits = max(3, (int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length())
+        shard_bits = max(3, int(spark.conf.get("spark.sql.shuffle.partitions")).bit_length() + 1)
     trie, folder = Trie(shard_bits), new_folder(spark, "language-model")
 
     def first_level(block: pa.RecordBatch) -> pa.RecordBatch:
@@ -271,10 +275,8 @@ def train(texts: DataFrame, order: int, shard_bits: int | None = None) -> Trie:
             return _packed(shard[fresh], key[fresh], np.diff(np.append(fresh, len(key))))
 
         def next_arrays(shard: int, keys: np.ndarray, counts: np.ndarray, number: int = number) -> dict[str, np.ndarray]:
-            kept = counts >= LEAST_COUNT
             parents = _load(trie.levels[number - 1][shard])["counts"].astype(np.int64)
-            return Followers.arrays((keys[kept] >> np.uint64(32)).astype(np.int64), (keys[kept] & np.uint64(0xFFFFFFFF)).astype(np.int64),
-                                    counts[kept], parents)
+            return Followers.arrays((keys >> np.uint64(32)).astype(np.int64), (keys & np.uint64(0xFFFFFFFF)).astype(np.int64), counts, parents)
 
         trie.levels.append({row["shard"]: row["path"] for row in _build(texts, folder, number, next_level, next_arrays)})
     return trie

@@ -165,3 +165,12 @@ def test_language_model_counts_and_gains_from_context(spark, docs, empty):
     nothing = ngram_lm.train(empty, order=3)
     assert ngram_lm.score(docs, nothing, order=3).where("n_known > 0").count() == 0
 
+
+def test_language_model_knows_word_order_seen_once(spark):
+    training = [text(i, 80) for i in range(200, 240)]
+    copy = training[7]
+    jumbled = " ".join(sorted(copy.split()))
+    model = ngram_lm.train(spark.createDataFrame(rows(training), SCHEMA), order=3)
+    found = {r["doc_id"]: r for r in ngram_lm.score(spark.createDataFrame(rows([copy, jumbled]), SCHEMA), model, order=3).collect()}
+    assert found[0]["base_score"] == pytest.approx(found[1]["base_score"])
+    assert found[0]["score"] > found[1]["score"] + 40
