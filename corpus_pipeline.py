@@ -22,10 +22,13 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs, shingle=3, distance=3)
-    keep = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(keep, "doc_id", "left_semi").select(docs.columns)
+    """Keep one document of each group of near-duplicates: the one with the smallest id, or any if none has an id."""
+    # Ids may repeat or be missing, so every row gets a key of its own, written for it to stay the same.
+    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+    groups = simhash.near_duplicates(rows, shingle=3, distance=3, id_column="_row")
+    keep = (rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id")
+            .agg(F.min_by("_row", F.struct(F.isnull("doc_id"), "doc_id", "_row")).alias("_row")))
+    return rows.join(keep, "_row", "left_semi").select(docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -156,7 +156,8 @@ def train(labelled: DataFrame, per_language: int = 200, max_languages: int = 200
     if not sizes:
         return fit(pa.array([], pa.large_string()), [])
     share = F.create_map(*[F.lit(x) for row in sizes for x in (row["lang"], per_language / row["count"])])
-    draw = F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
+    # Rows without an id are drawn by their text, or all of them would be drawn alike.
+    draw = F.pmod(F.xxhash64("id", F.when(F.isnull("id"), F.col("text")), F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
     sample = rows.where(draw < share[F.col("lang")]).limit(2 * per_language * len(sizes)).toArrow()
     return fit(sample["text"].combine_chunks().cast(pa.large_string()), sample["lang"].to_pylist())
 

@@ -43,6 +43,12 @@ def test_no_labels_means_no_language(spark):
     assert language_id.identify(spark.createDataFrame([(1, "text")], SCHEMA), model).first()["lang_pred"] == "und"
 
 
+def test_texts_without_id_are_sampled_one_by_one(spark, monkeypatch):
+    labelled = spark.createDataFrame([(None, text(i, 20), "en") for i in range(400)], SCHEMA + ", lang string")
+    monkeypatch.setattr(language_id, "fit", lambda texts, labels: labels)
+    assert 10 < len(language_id.train(labelled, per_language=40)) < 80
+
+
 def test_archives_return_what_was_written(spark):
     page = "<html>" + "made-up page " * 100
     pages = [(1, "http://a/\r\nx", page), (2, None, page), (3, "http://c", page), (4, "u", None), (5, "u", ""), (6, "u", "short"), (7, "u", "short"),

@@ -22,3 +22,18 @@ def test_each_stage_takes_effect(spark, scratch_dir):
     assert cut[5]["text"] == text(3, 50) and cut[6]["text"] == text(4, 50) and cut[5]["n_chars"] == len(text(3, 50))
     docs.write.parquet(f"{scratch_dir}/documents.parquet")
     assert {r["doc_id"] for r in corpus_pipeline.run(spark, scratch_dir).collect()} == set(left[2])
+
+
+def test_repeated_and_missing_ids_lose_no_text(spark, scratch_dir):
+    twice, copied = text(20, 80), text(21, 80)
+    made_up = [(1, twice), (1, twice), (2, text(22, 80)), (2, text(23, 80)), (None, text(24, 80)), (None, text(25, 80)), (None, copied), (3, copied)]
+    docs = spark.createDataFrame([(i, t, "en", "made up", len(t)) for i, t in made_up],
+                                 "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    kept = docs
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        kept = stage(spark, kept, scratch_dir)
+    expected = {(i, t) for i, t in made_up if (i, t) != (None, copied)}
+    found = [(r["doc_id"], r["text"]) for r in kept.collect()]
+    assert len(found) == len(expected) and set(found) == expected
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    assert {r["doc_id"] for r in corpus_pipeline.run(spark, scratch_dir).collect()} == {1, 2, 3, None}
