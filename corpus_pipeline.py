@@ -16,8 +16,14 @@ from plantledger.llm.storage import written
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents in a language the labelled ones teach; text without any letter goes."""
-    found = language_id.identify(docs, language_id.train(docs))
+    """Keep documents that can be given a language: those with at least one letter.
+
+    A text in a language that no label teaches is taken for the most similar one and stays.
+    """
+    model = language_id.train(docs)
+    if not model.languages and not docs.isEmpty():
+        raise ValueError("no document has both a text and a language in column lang, so none can be identified")
+    found = language_id.identify(docs, model)
     return found.where(F.col("lang_pred") != language_id.UNDETERMINED).select(docs.columns)
 
 

@@ -1,5 +1,6 @@
 """The corpus pipeline on made-up documents."""
 
+import pytest
 from helpers import text
 
 import corpus_pipeline
@@ -37,3 +38,11 @@ def test_repeated_and_missing_ids_lose_no_text(spark, scratch_dir):
     assert len(found) == len(expected) and set(found) == expected
     docs.write.parquet(f"{scratch_dir}/documents.parquet")
     assert {r["doc_id"] for r in corpus_pipeline.run(spark, scratch_dir).collect()} == {1, 2, 3, None}
+
+
+def test_documents_without_any_language_label_are_an_error(spark, scratch_dir):
+    schema = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+    unlabelled = spark.createDataFrame([(1, text(1, 50), None, "made up", 300)], schema)
+    with pytest.raises(ValueError, match="lang"):
+        corpus_pipeline.known_language(spark, unlabelled, scratch_dir)
+    assert corpus_pipeline.known_language(spark, unlabelled.limit(0), scratch_dir).count() == 0
