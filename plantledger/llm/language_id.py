@@ -142,17 +142,18 @@ def fit(texts: pa.Array, labels: list[str], rounds: int = 12, rate: float = 0.5,
     return model
 
 
-def train(labelled: DataFrame, per_language: int = 200, max_languages: int = 200, id_column: str = "doc_id",
+def train(labelled: DataFrame, per_language: int = 200, id_column: str = "doc_id",
           text_column: str = "text", language_column: str = "lang") -> LanguageModel:
-    """Fit a model on about ``per_language`` whole texts of each of the commonest ``max_languages`` languages.
+    """Fit a model on about ``per_language`` whole texts of every language that has a label.
 
     The sample is drawn by a hash of the id and is the only text that reaches the
-    driver: at most twice ``per_language * max_languages`` rows. Rows without text or
-    language are not used; with no labelled row the model knows no language.
+    driver: at most twice ``per_language`` rows for each language. The model takes about
+    1.3 MB a language. Rows without text or language are not used; with no labelled row
+    the model knows no language.
     """
     rows = labelled.select(F.col(f"`{id_column}`").alias("id"), F.lower(F.col(f"`{text_column}`")).alias("text"),
                            F.col(f"`{language_column}`").alias("lang")).where("text is not null and lang is not null")
-    sizes = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()
+    sizes = rows.groupBy("lang").count().collect()
     if not sizes:
         return fit(pa.array([], pa.large_string()), [])
     share = F.create_map(*[F.lit(x) for row in sizes for x in (row["lang"], per_language / row["count"])])

@@ -49,6 +49,12 @@ def test_texts_without_id_are_sampled_one_by_one(spark, monkeypatch):
     assert 10 < len(language_id.train(labelled, per_language=40)) < 80
 
 
+def test_every_labelled_language_is_learned(spark, monkeypatch):
+    labelled = spark.createDataFrame([(i, text(i, 20), f"made-up-{i % 250}") for i in range(500)], SCHEMA + ", lang string")
+    monkeypatch.setattr(language_id, "fit", lambda texts, labels: labels)
+    assert len(set(language_id.train(labelled))) == 250
+
+
 def test_archives_return_what_was_written(spark):
     page = "<html>" + "made-up page " * 100
     pages = [(1, "http://a/\r\nx", page), (2, None, page), (3, "http://c", page), (4, "u", None), (5, "u", ""), (6, "u", "short"), (7, "u", "short"),
