@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantledger.llm import byte_bpe, language_id, ngram_lm, packing, simhash, substring_dedup, token_counts, tokenizer_alignment, vector_dedup, warc
+from plantledger.llm import byte_bpe, language_id, ngram_lm, packing, page_wrappers, simhash, substring_dedup, token_counts, tokenizer_alignment, vector_dedup, warc
 from plantledger.llm.storage import new_folder
 
 #: A document with more tokens than this does not fit the short-context model.
@@ -98,3 +98,8 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
     """Where the tokens of a byte-level and a sentencepiece vocabulary end together in each document, and how usual those pairs are."""
     return tokenizer_alignment.align(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+
+
+def article_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    return page_wrappers.extract_text(_table(spark, folder, "pages")).select("page_id", "url", "text", "n_chars")
