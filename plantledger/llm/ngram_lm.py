@@ -27,7 +27,7 @@ from plantledger.llm.textblocks import blocks, flat_bytes, mix, slice_hashes, wo
 END = np.uint64(0x5BD1E995A7C15F03)
 #: Taken off the count of every n-gram above one word, and left to shorter contexts.
 DISCOUNT = 0.75
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 4 << 20
 
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 _PACKED = "shard int, keys binary, counts binary"
@@ -113,8 +113,9 @@ class Followers:
 
         A negative code, of a word never seen in training, is found nowhere.
         """
-        # Many followers share a context, so what depends on the context alone is read once.
-        context, of = np.unique(parent, return_inverse=True)
+        # Followers come sorted by context, so what depends on the context alone is read once.
+        fresh = np.append(True, parent[1:] != parent[:-1])
+        context, of = parent[fresh], np.cumsum(fresh) - 1
         first, last = self.begin[context].astype(np.int64), self.begin[context + 1].astype(np.int64)
         base = np.zeros(len(context), np.uint64)
         inner = (last > first) & (first > 0)
@@ -138,18 +139,14 @@ class Trie:
     first_id: np.ndarray | None = None
     tokens: int = 0
     distinct: int = 0
-    _open: dict = field(default_factory=dict)
-
-    def __getstate__(self):
-        return self.__dict__ | {"_open": {}}
 
     def level(self, number: int, shard: int):
-        """A level of a shard, mapped when first asked for; None if it has no entry."""
-        key = (number, shard)
-        if key not in self._open:
-            path = self.levels[number].get(shard)
-            self._open[key] = path and (Followers if number else Vocabulary)(_load(path))
-        return self._open[key]
+        """A level of a shard, mapped for as long as the caller holds it; None if it has no entry.
+
+        A block of texts goes through the shards one by one, so a task never holds more than one of them.
+        """
+        path = self.levels[number].get(shard)
+        return path and (Followers if number else Vocabulary)(_load(path))
 
     def each_shard(self, shards: np.ndarray, number: int) -> Iterator[tuple[object, np.ndarray]]:
         """The level of every shard that ``shards`` names, with the rows that name it."""
@@ -197,9 +194,8 @@ class Trace:
     def descend(self, trie: Trie, number: int) -> None:
         """Go one word further back: refine each token's chance by the longer context."""
         known = np.flatnonzero(~self.opening[1:] & (self.node[:-1] >= 0)) + 1
-        # Equal n-grams of a block are looked up once.
-        key = mix((self.node[known - 1] << 16 | self.shard[known - 1]).astype(np.uint64)) ^ self.code[known].astype(np.uint64)
-        _, first, inverse = np.unique(key, return_index=True, return_inverse=True)
+        # Equal n-grams of a block are looked up once, in the order in which the levels hold them.
+        _, first, inverse = np.unique(_sortable(self.shard[known - 1], self.node[known - 1], self.code[known] + 1), return_index=True, return_inverse=True)
         first = known[first]
         parent, code, shards = self.node[first - 1], self.code[first], self.shard[first - 1]
         node, place = np.full((2, len(first)), -1)
@@ -210,6 +206,15 @@ class Trace:
         self.node, self.code, self.shard = _spread(known, len(self.node), node[inverse], place[inverse], shards[inverse])
 
 
+def _sortable(*columns: np.ndarray) -> np.ndarray:
+    """One 64-bit key that sorts like the columns (none negative), or a hash of them where their bits do not fit."""
+    widths = [int(column.max(initial=0)).bit_length() for column in columns]
+    key = np.zeros(len(columns[0]), np.uint64)
+    for column, width in zip(columns, widths):
+        key = (key << np.uint64(width) if sum(widths) <= 64 else mix(key)) + column.astype(np.uint64)
+    return key
+
+
 def _spread(rows: np.ndarray, size: int, *columns: np.ndarray) -> np.ndarray:
     """Columns of ``size`` rows that hold the given values at ``rows`` and -1 elsewhere."""
     out = np.full((len(columns), size), -1)

@@ -21,7 +21,7 @@ _MULTIPLY = np.uint64(0x9E3779B97F4A7C15)
 _FINISH = np.uint64(0xBF58476D1CE4E5B9)
 
 
-def blocks(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def blocks(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of whole rows with about ``size`` bytes in ``column`` (a longer text stays whole)."""
     for batch in batches:
         if not batch.num_rows:

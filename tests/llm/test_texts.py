@@ -174,3 +174,28 @@ def test_language_model_knows_word_order_seen_once(spark):
     found = {r["doc_id"]: r for r in ngram_lm.score(spark.createDataFrame(rows([copy, jumbled]), SCHEMA), model, order=3).collect()}
     assert found[0]["base_score"] == pytest.approx(found[1]["base_score"])
     assert found[0]["score"] > found[1]["score"] + 40
+
+
+def test_language_model_equals_a_plain_count_of_contexts(spark):
+    """Discounted counts of one, two and three words, mixed from short to long; the model rounds shares to one byte."""
+    texts = [t for t in odd_texts() if t is None or len(t) < 3000] + [text(i, 60) for i in range(300, 320)]
+    own = {i: (t or "").encode().lower().split() + [None] for i, t in rows(texts)}
+    grams = Counter(tuple(words[i: i + n]) for words in own.values() for n in (1, 2, 3) for i in range(len(words) - n + 1))
+    following = {}
+    for gram, count in grams.items():
+        following.setdefault(gram[:-1], []).append(count)
+    total, distinct = sum(following[()]), len(following[()])
+
+    def chance(words, at):
+        value = (grams[(words[at],)] + 1) / (total + distinct + 1)
+        for n in (1, 2):
+            context = tuple(words[at - n: at])
+            if at >= n and context in following:
+                left = 1 - sum(c - ngram_lm.DISCOUNT for c in following[context]) / grams[context]
+                value = max(grams[(*context, words[at])] - ngram_lm.DISCOUNT, 0) / grams[context] + left * value
+        return math.log10(value)
+
+    corpus = spark.createDataFrame(rows(texts), SCHEMA).repartition(3)
+    for row in ngram_lm.score(corpus, ngram_lm.train(corpus, order=3), order=3).collect():
+        words = own[row["doc_id"]]
+        assert row["score"] == pytest.approx(sum(chance(words, i) for i in range(len(words))), rel=0.01, abs=0.02)
