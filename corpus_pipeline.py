@@ -29,12 +29,18 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near-duplicates: the one with the smallest id, or any if none has an id."""
-    # Ids may repeat or be missing, so every row gets a key of its own, written for it to stay the same.
-    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
-    groups = simhash.near_duplicates(rows, shingle=3, distance=3, id_column="_row")
-    keep = (rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id")
-            .agg(F.min_by("_row", F.struct(F.isnull("doc_id"), "doc_id", "_row")).alias("_row")))
-    return rows.join(keep, "_row", "left_semi").select(docs.columns)
+    # Ids may repeat or be missing. A key of id and text tells all rows apart but exact repeats, of which one is enough.
+    key = "_key"
+    while key in docs.columns:
+        key += "_"
+    rows = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    groups = (simhash.near_duplicates(rows, shingle=3, distance=3, id_column=key)
+              .groupBy(key).agg(F.min("component_id").alias("component"), F.count(F.lit(1)).alias("copies")))
+    keep = (groups.join(rows.select(key, "doc_id").distinct(), key).groupBy("component")
+            .agg(F.min_by(F.struct(key, "copies"), F.struct(F.isnull("doc_id"), "doc_id", key)).alias("kept")).select("kept.*").checkpoint())
+    single = rows.join(keep.where("copies = 1"), key, "left_semi")
+    repeated = rows.join(keep.where("copies > 1"), key, "left_semi").dropDuplicates(["doc_id", "text"])
+    return single.unionByName(repeated).select(docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
