@@ -109,7 +109,28 @@ def fact_generation(readings: DataFrame, dim_plant: DataFrame, run_ts: str | Non
         "plant_id", "plant_key", "contract_id", F.col("client_name").alias("_client_name"),
         "installed_capacity_mw", "contracted_capacity_mw", "tariff_usd_per_mwh",
     )
-    joined = readings.join(dim, "plant_id", "left")
+    return _fact_rows(readings.join(dim, "plant_id", "left"), run_ts, interval_hours)
+
+
+def fact_from_histories(readings: DataFrame, plants_history: DataFrame, contracts_history: DataFrame,
+                        run_ts: str | None, interval_hours: float = M.INTERVAL_HOURS) -> DataFrame:
+    """The same fact without a stored plant dimension.
+
+    Plants and contracts are joined one after the other. Each is a small
+    table that Spark sizes by its own register and broadcasts; their join,
+    the dimension, it would take for a large one and shuffle all readings.
+    """
+    plants = current_rows(plants_history).select(
+        "plant_id", F.col("skey").alias("plant_key"), F.col("client_name").alias("_client_name"), "installed_capacity_mw")
+    terms = ["contract_id", "contracted_capacity_mw", "tariff_usd_per_mwh"]
+    joined = (readings.join(plants, "plant_id", "left")
+              .join(plant_contract(contracts_history).select("plant_id", *terms), "plant_id", "left")
+              # A contract counts only for a plant that the register lists.
+              .withColumns({c: F.when(F.col("plant_key").isNotNull(), F.col(c)) for c in terms}))
+    return _fact_rows(joined, run_ts, interval_hours)
+
+
+def _fact_rows(joined: DataFrame, run_ts: str | None, interval_hours: float) -> DataFrame:
     return joined.select(
         "reading_id", "plant_id", "plant_key", "contract_id",
         F.col("_client_name").alias("client_name"),

@@ -97,7 +97,7 @@ class Lakehouse:
 
     @cached_property
     def fact_generation(self) -> DataFrame:
-        return G.fact_generation(self.readings, self.dim_plants, self.run_ts)
+        return G.fact_from_histories(self.readings, self.plant_history, self.contract_history, self.run_ts)
 
     @cached_property
     def fact_monthly(self) -> DataFrame:
