@@ -8,6 +8,8 @@ the tables' sizes at run time and splits skewed keys.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -99,17 +101,17 @@ def dim_contracts(contracts_history: DataFrame, plants_history: DataFrame, as_of
 
 
 def fact_generation(readings: DataFrame, dim_plant: DataFrame, run_ts: str | None,
-                    interval_hours: float = M.INTERVAL_HOURS) -> DataFrame:
+                    interval_hours: float = M.INTERVAL_HOURS, keep: Sequence[str] = ()) -> DataFrame:
     """One row per cleaned reading, priced at the plant's current tariff.
 
     Readings without a current plant (orphans, NULL ids) are kept with NULL
-    dimension columns.
+    dimension columns. ``keep`` names further columns of the readings to pass on.
     """
     dim = dim_plant.select(
         "plant_id", "plant_key", "contract_id", F.col("client_name").alias("_client_name"),
         "installed_capacity_mw", "contracted_capacity_mw", "tariff_usd_per_mwh",
     )
-    return _fact_rows(readings.join(dim, "plant_id", "left"), run_ts, interval_hours)
+    return _fact_rows(readings.join(dim, "plant_id", "left"), run_ts, interval_hours, keep)
 
 
 def fact_from_histories(readings: DataFrame, plants_history: DataFrame, contracts_history: DataFrame,
@@ -130,7 +132,7 @@ def fact_from_histories(readings: DataFrame, plants_history: DataFrame, contract
     return _fact_rows(joined, run_ts, interval_hours)
 
 
-def _fact_rows(joined: DataFrame, run_ts: str | None, interval_hours: float) -> DataFrame:
+def _fact_rows(joined: DataFrame, run_ts: str | None, interval_hours: float, keep: Sequence[str] = ()) -> DataFrame:
     return joined.select(
         "reading_id", "plant_id", "plant_key", "contract_id",
         F.col("_client_name").alias("client_name"),
@@ -142,6 +144,7 @@ def _fact_rows(joined: DataFrame, run_ts: str | None, interval_hours: float) ->
         "frequency_hz", "voltage_kv", "status", "is_available",
         F.round(F.col("energy_mwh") * F.col("tariff_usd_per_mwh"), 2).alias("billed_revenue_estimate_usd"),
         _load_ts(run_ts).alias("_gold_load_ts"),
+        *keep,
     )
 
 
