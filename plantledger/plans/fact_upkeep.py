@@ -11,13 +11,12 @@ Folders under the table's root, one ``run=<night>`` each:
 * ``terms``: what the registers say of each plant, after a snapshot;
 * ``moved``: plants whose terms changed that night;
 * ``restated``: all earlier facts of these plants with the new terms;
-* ``log``: what the night did, written last. A night without a log counts for nothing and is
-  run again.
+* ``log``: restated facts and their change in revenue per plant, written last. A night without
+  a log counts for nothing and is run again.
 """
 
 from __future__ import annotations
 
-from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,17 +28,13 @@ from plantledger.plans import gold as G
 from plantledger.plans import silver_events as SE
 from plantledger.plans import silver_history as SH
 from plantledger.schemas import FEEDS
-from plantledger.sources.feeds import read_table
+from plantledger.sources.feeds import landed_feeds, read_table
 
 REVENUE = "billed_revenue_estimate_usd"
 #: Fact columns that come from the registers.
 FROM_REGISTERS = ["plant_key", "contract_id", "client_name", "theoretical_mwh", "contracted_mwh", REVENUE]
 TERMS = ["plant_key", "contract_id", "client_name", "installed_capacity_mw", "contracted_capacity_mw", "tariff_usd_per_mwh"]
 
-# What a night did to a plant's facts; the change is revenue in exact units.
-MOVES = "plant_id string, new_facts bigint, restated_facts bigint, change decimal(38,0)"
-LOG_COLUMNS = ["as_of", "plant_id", "new_facts", "restated_facts", "revenue_change_usd"]
-
 
 def differs(left: str, right: str, columns: list[str]) -> Column:
     """Whether two structs differ in any of the columns; NULL equals NULL."""
@@ -53,6 +48,8 @@ class FactTable:
         self.spark, self.landing, self.root = spark, landing, root
         done = read_table(spark, f"{root}/log")
         self._last = None if done is None else str(done.agg(F.max("run")).first()[0])
+        terms = self._read("terms")
+        self._terms_of = set() if terms is None else {str(r[0]) for r in terms.select("run").distinct().collect()}
 
     # ------------------------------------------------------------ storage
     def _write(self, df: DataFrame, part: str, night: str) -> None:
@@ -75,54 +72,53 @@ class FactTable:
                 .select(G.FACT_COLUMNS))
 
     def log(self) -> DataFrame | None:
-        """One row per night and plant with a new or restated fact."""
-        log = self._read("log")
-        return None if log is None else log.where("new_facts + restated_facts > 0").select(LOG_COLUMNS)
+        """One row per night and plant with a new or restated fact; new ones are counted from the facts appended that night."""
+        log, appended = self._read("log"), self._read("appended")
+        if log is None:
+            return None
+        none = F.lit(0).cast("bigint")
+        moves = log.select("run", "plant_id", none.alias("new"), F.col("restated_facts").alias("restated"), "change")
+        if appended is not None:
+            moves = moves.unionByName(appended.groupBy("run", "plant_id").agg(
+                F.count(F.lit(1)).alias("new"), none.alias("restated"), F.lit(0).cast("decimal(38,0)").alias("change")))
+        return (moves.groupBy(F.col("run").alias("as_of"), "plant_id")
+                .agg(F.sum("new").alias("new_facts"), F.sum("restated").alias("restated_facts"),
+                     F.round(F.sum("change").cast("double") / SCALE, 2).alias("revenue_change_usd"))
+                .where("new_facts + restated_facts > 0"))
 
     # ------------------------------------------------------------ nights
     def nights(self) -> dict[str, set[str]]:
         """Landing nights not run yet, oldest first, each with the feeds that landed."""
-        out: dict[str, set[str]] = {}
-        for name in ("scada_plant_hourly", "erp_plant_master", "erp_contracts"):
-            landed = read_table(self.spark, f"{self.landing}/{name}")
-            for (night,) in [] if landed is None else landed.select("landing_date").distinct().collect():
-                if self._last is None or str(night) > self._last:
-                    out.setdefault(str(night), set()).add(name)
-        return dict(sorted(out.items()))
+        landed = landed_feeds(self.spark, self.landing, ("scada_plant_hourly", "erp_plant_master", "erp_contracts"))
+        return {night: feeds for night, feeds in landed.items() if self._last is None or night > self._last}
 
     def run_all(self) -> None:
         for night, feeds in self.nights().items():
             self.run_night(night, feeds)
 
     def run_night(self, night: str, feeds: set[str]) -> None:
-        # One row without moves, so that a night's log is never empty.
-        moves = [self.spark.createDataFrame([(None, 0, 0, Decimal(0))], MOVES)]
+        # One row without a plant, so that a finished night's log is never empty.
+        restated = self.spark.range(1).select(F.lit(None).cast("string").alias("plant_id"), F.lit(0).cast("bigint").alias("restated_facts"),
+                                              F.lit(0).cast("decimal(38,0)").alias("change"))
         if feeds - {"scada_plant_hourly"}:
-            moves += self._restate(night)
+            moved = self._restate(night)
+            restated = restated if moved is None else restated.unionByName(moved).coalesce(1)
         if "scada_plant_hourly" in feeds:
             raw = self.spark.read.schema(FEEDS["scada_plant_hourly"].schema).parquet(f"{self.landing}/scada_plant_hourly/landing_date={night}")
-            readings, terms = SE.clean_readings(raw, None), self._terms(night)
-            self._write(G.fact_generation(readings, terms, None).withColumn("_gold_load_ts", run_timestamp(F.lit(night).cast("date"))),
-                        "appended", night)
-            moves.append(self.spark.read.parquet(f"{self.root}/appended/run={night}").groupBy("plant_id").agg(
-                F.count(F.lit(1)).alias("new_facts"), F.lit(0).cast("bigint").alias("restated_facts"), F.lit(0).cast("decimal(38,0)").alias("change")))
-        moved = reduce(DataFrame.unionByName, moves).groupBy("plant_id").agg(
-            F.sum("new_facts").alias("new_facts"), F.sum("restated_facts").alias("restated_facts"), F.sum("change").alias("change"))
-        self._write(moved.select(
-            F.lit(night).cast("date").alias("as_of"), "plant_id", "new_facts", "restated_facts",
-            F.round(F.col("change").cast("double") / SCALE, 2).alias("revenue_change_usd")).coalesce(1), "log", night)
+            new = G.fact_generation(SE.clean_readings(raw, None), self._terms(night), None)
+            self._write(new.withColumn("_gold_load_ts", run_timestamp(F.lit(night).cast("date"))), "appended", night)
+        self._write(restated, "log", night)
         self._last = night
 
     def _terms(self, night: str) -> DataFrame:
         """What the registers said of each plant on a night: the latest stored terms."""
-        terms = read_table(self.spark, f"{self.root}/terms")
-        last = None if terms is None else terms.where(F.col("run") <= F.lit(night).cast("date")).agg(F.max("run")).first()[0]
-        if last is None:
-            kinds = ", ".join(f"{c} {'double' if c.endswith(('_mw', '_mwh')) else 'string'}" for c in ["plant_id", *TERMS])
-            return self.spark.createDataFrame([], kinds)
-        return self.spark.read.parquet(f"{self.root}/terms/run={last}")
-
-    def _restate(self, night: str) -> list[DataFrame]:
+        stored = [n for n in self._terms_of if n <= night]
+        if stored:
+            return self.spark.read.parquet(f"{self.root}/terms/run={max(stored)}")
+        kinds = ", ".join(f"{c} {'double' if c.endswith(('_mw', '_mwh')) else 'string'}" for c in ["plant_id", *TERMS])
+        return self.spark.createDataFrame([], kinds)
+
+    def _restate(self, night: str) -> DataFrame | None:
         """Take over the registers of a night, and write the facts of plants whose terms moved anew."""
         landed = {}
         for name in ("erp_plant_master", "erp_contracts"):
@@ -132,6 +128,7 @@ class FactTable:
         dimension = G.dim_plants(SH.plant_history(landed["erp_plant_master"]), SH.contract_history(landed["erp_contracts"]), None)
         before = self._terms(self._last) if self._last else None
         self._write(dimension.select("plant_id", *TERMS), "terms", night)
+        self._terms_of.add(night)
         now = self._terms(night)
         if before is None:
             moved = now.select("plant_id")
@@ -141,7 +138,7 @@ class FactTable:
         self._write(moved, "moved", night)
         stored = self.facts()
         if stored is None:
-            return []
+            return None
         moved = self.spark.read.parquet(f"{self.root}/moved/run={night}")
         # Whole facts pass through the join as one column, so that old and new values can be compared.
         old = stored.join(moved, "plant_id", "left_semi").withColumn("_old", F.struct(FROM_REGISTERS)).drop("plant_key", "contract_id", "client_name")
@@ -150,5 +147,5 @@ class FactTable:
         self._write(new.select(*G.FACT_COLUMNS, differs("_old", "_new", FROM_REGISTERS).alias("restated"),
                                (F.coalesce(scaled(REVENUE), F.lit(0)) - F.coalesce(scaled(f"_old.{REVENUE}"), F.lit(0))).alias("change")),
                     "restated", night)
-        return [self.spark.read.parquet(f"{self.root}/restated/run={night}").where("restated").groupBy("plant_id").agg(
-            F.lit(0).cast("bigint").alias("new_facts"), F.count(F.lit(1)).alias("restated_facts"), F.sum("change").cast("decimal(38,0)").alias("change"))]
+        return self.spark.read.parquet(f"{self.root}/restated/run={night}").where("restated").groupBy("plant_id").agg(
+            F.count(F.lit(1)).alias("restated_facts"), F.sum("change").cast("decimal(38,0)").alias("change"))

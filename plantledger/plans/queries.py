@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 
 from plantledger.plans import billing_periods as BP
 from plantledger.plans import gold as G
+from plantledger.plans import monthly_bills as MB
+from plantledger.plans import outages as O
 from plantledger.plans import publishing
 from plantledger.plans import reports as R
+from plantledger.plans import silver_events as SE
 from plantledger.plans import silver_history as SH
 from plantledger.plans import incremental_jobs as IJ
 from plantledger.plans.lakehouse import Lakehouse
@@ -401,3 +404,16 @@ def checked_monthly_publish(spark, feeds_dir):
     lh = _lh(spark, feeds_dir)
     folder = os.path.join(checkpoint_dir(lh.spark), f"published-{uuid.uuid4().hex[:12]}")
     return publishing.publish_monthly(lh.spark, lh.raw_plants, lh.raw_contracts, lh.raw_readings, folder)
+
+
+# outages and bills
+def outage_trip_alarms(spark, feeds_dir):
+    lh = _lh(spark, feeds_dir)
+    return O.outage_alarms(O.outages(O.plant_times(lh.raw_readings)), lh.raw_alarms)
+
+
+def monthly_billing_run(spark, feeds_dir):
+    """Each reading counts as its latest export states it."""
+    lh = _lh(spark, feeds_dir)
+    raw = SE.latest_per_key(lh.raw_readings, "reading_id", "export_file")
+    return MB.monthly_bills(SE.clean_readings(raw, None), lh.contract_history)

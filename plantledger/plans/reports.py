@@ -8,7 +8,7 @@ plant-month) or over small dimension tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantledger.functions import measures as M
@@ -168,20 +168,22 @@ def reading_duplicates(raw_readings: DataFrame) -> DataFrame:
     return out.select("reading_id", "copies", "files", "first_export", "last_export", "identical")
 
 
+def terms_in_force(day: str) -> Column:
+    """Whether a contract version held on a day: recorded as such, and within its own term."""
+    d = F.col(day)
+    return ((F.col("effective_start_date") <= d) & (d < F.col("effective_end_date"))
+            & (F.col("contract_start_date") <= d) & (d <= F.col("contract_end_date")))
+
+
 def historical_tariff_pricing(readings: DataFrame, contract_history: DataFrame) -> DataFrame:
     """Price each reading at the tariff of the contract version in force on its date."""
     versions = contract_history.select(
         "plant_id", "contract_id", "tariff_usd_per_mwh", "contract_start_date",
         "contract_end_date", "effective_start_date", "effective_end_date",
     )
-    d = F.col("reading_date")
-    in_force = (
-        (F.col("effective_start_date") <= d) & (d < F.col("effective_end_date"))
-        & (F.col("contract_start_date") <= d) & (d <= F.col("contract_end_date"))
-    )
     priced = as_of_lookup(
         readings.select("reading_id", "plant_id", "reading_timestamp", "reading_date", "energy_mwh"),
-        versions, "plant_id", "reading_date", in_force,
+        versions, "plant_id", "reading_date", terms_in_force("reading_date"),
         prefer=["contract_start_date", "contract_id"], take=["contract_id", "tariff_usd_per_mwh"],
     )
     return priced.select(

@@ -8,6 +8,7 @@ same schema (no inference pass).
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
@@ -63,3 +64,13 @@ def read_table(spark: SparkSession, path: str, merge_schema: bool = False) -> Da
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return None
         raise
+
+
+def landed_feeds(spark: SparkSession, landing: str, names: Iterable[str]) -> dict[str, set[str]]:
+    """Landing dates found under ``<landing>/<feed>/landing_date=<date>/``, oldest first, each with the feeds that landed."""
+    out: dict[str, set[str]] = {}
+    for name in names:
+        landed = read_table(spark, f"{landing}/{name}")
+        for (night,) in [] if landed is None else landed.select("landing_date").distinct().collect():
+            out.setdefault(str(night), set()).add(name)
+    return dict(sorted(out.items()))
