@@ -186,7 +186,7 @@ def identify(documents: DataFrame, model: LanguageModel, text_column: str = "tex
     One pass, no shuffle; the text alone is ever looked at.
     """
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, column="_lowered", size=4 << 20):
+        for block in blocks(batches, column="_lowered", size=2 << 20):
             best, likely = label_block(block.column("_lowered"), model)
             yield pa.RecordBatch.from_arrays(
                 [*block.columns[:-1], pa.array(model.languages).take(pa.array(best)), pa.array(likely)],
