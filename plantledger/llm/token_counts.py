@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantledger.llm.pieces import PieceMemory, sums_between
+from plantledger.llm.storage import written
 from plantledger.llm.textblocks import blocks, distinct_slices, flat_bytes, space_led_pieces
 
 CACHE_SCHEMA = "content binary, tokenizer string, n_tokens bigint"
@@ -97,5 +98,6 @@ def count_tokens(documents: DataFrame, tokenizer_file: str, cache: str,
 
     counts = (read_cache(spark, cache).where(F.col("tokenizer") == version)
               .groupBy("content").agg(F.max("n_tokens").alias("n_tokens")))
-    return (keyed.join(counts, "content")
+    # Spark splits a join at a text with many copies only if no aggregate lies directly below it.
+    return (keyed.join(written(counts, "token-counts"), "content")
             .select(F.col("id").alias(id_column), "n_bytes", "n_tokens"))
