@@ -80,7 +80,8 @@ def revisits(pages: DataFrame, least_bytes: int = 1000) -> DataFrame:
     rows = pages.select("page_id", "url", payload.alias("payload")).withColumn("digest", F.sha1("payload"))
     shared = (rows.where(F.octet_length("payload") >= least_bytes).groupBy("digest")
               .agg(F.max("page_id").alias("last"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
-    return (rows.join(shared, "digest", "left")
+    # Spark splits a join at a hot digest only if no aggregate lies directly below it.
+    return (rows.join(written(shared, "shared-payloads"), "digest", "left")
             .withColumn("refers_to", F.when(F.col("last") != F.col("page_id"), F.col("last"))).drop("last"))
 
 
