@@ -186,18 +186,21 @@ def identify(documents: DataFrame, model: LanguageModel, text_column: str = "tex
     One pass, no shuffle; the text alone is ever looked at.
     """
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, column="_lowered", size=2 << 20):
-            best, likely = label_block(block.column("_lowered"), model)
+        for block in blocks(batches, column=lowered, size=2 << 20):
+            best, likely = label_block(block.column(lowered), model)
             yield pa.RecordBatch.from_arrays(
                 [*block.columns[:-1], pa.array(model.languages).take(pa.array(best)), pa.array(likely)],
                 names=[*block.schema.names[:-1], language, score])
 
     kept = documents.drop(language, score)
+    lowered = "_lowered"
+    while lowered in kept.columns:
+        lowered += "_"
     if not model.languages:
         return kept.withColumns({language: F.lit(UNDETERMINED), score: F.lit(0.0)})
     text = F.col(f"`{text_column}`")
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
-    labelled = kept.withColumn("_lowered", F.lower(text)).mapInArrow(predict, f"{columns}, {language} string, {score} double")
+    labelled = kept.withColumn(lowered, F.lower(text)).mapInArrow(predict, f"{columns}, {language} string, {score} double")
     lettered = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
     return labelled.withColumns({language: F.when(lettered, F.col(language)).otherwise(UNDETERMINED),
                                  score: F.when(lettered, F.col(score)).otherwise(0.0)})

@@ -118,3 +118,10 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     links = [(i, i + 1) for i in range(10, 60)] + [(100, i) for i in range(101, 180)] + [(5, 5), (None, 3), (7, None), (11, 10)]
     found = dict(components(spark.createDataFrame(links, "a bigint, b bigint")).collect())
     assert found == {i: 10 for i in range(11, 61)} | {i: 100 for i in range(101, 180)}
+
+
+def test_language_columns_may_have_any_name(spark):
+    docs = spark.createDataFrame([(i, text(i, 40, lang), lang, "x", 1) for i, lang in enumerate(["en", "de"] * 10)],
+                                 "doc_id bigint, text string, lang string, _lowered string, lang_score int")
+    found = language_id.identify(docs, language_id.train(docs)).collect()
+    assert len(found) == 20 and all(row["lang_pred"] == row["lang"] and row["_lowered"] == "x" for row in found)
