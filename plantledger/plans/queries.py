@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantledger.plans import billing_periods as BP
+from plantledger.plans import period_alignment as PA
 from plantledger.plans import gold as G
 from plantledger.plans import monthly_bills as MB
 from plantledger.plans import outages as O
@@ -394,6 +395,11 @@ def invoice_price_audit(spark, feeds_dir):
     return BP.invoice_price_audit(lh.invoices, lh.contract_history)
 
 
+def invoice_period_alignment(spark, feeds_dir):
+    lh = _lh(spark, feeds_dir)
+    return PA.shifted_invoices(lh.raw_readings, lh.raw_invoices)
+
+
 def monthly_close_restatement(spark, feeds_dir):
     lh = _lh(spark, feeds_dir)
     return BP.monthly_close_restatement(lh.raw_readings, lh.raw_fuel)
