@@ -76,6 +76,15 @@ class EliasFano:
         bit = index * self.low_bits
         return (lanes[bit >> 3] >> (bit & 7).astype(np.uint64)) & ((_ONE << np.uint64(self.low_bits)) - _ONE)
 
+    def _next_zero(self, place: np.ndarray, rank: np.ndarray) -> np.ndarray:
+        """The first zero at or behind each place; ``rank`` zeros stand before it. Most lie in the same word."""
+        bit = (place & 63).astype(np.uint64)
+        left = ~self.high[place >> 6] >> bit
+        out = place + np.bitwise_count((left & (~left + _ONE)) - _ONE)
+        far = np.flatnonzero(left == 0)
+        out[far] = self._zero(rank[far])
+        return out
+
     def __getitem__(self, index: np.ndarray) -> np.ndarray:
         high = self._one(index) - index
         return (high.astype(np.uint64) << np.uint64(self.low_bits)) | self._low(index)
@@ -87,8 +96,8 @@ class EliasFano:
         last = int(len(self.high) * 64 - self.size - 1)  # highest bucket that the list can name
         inside = high <= last
         high = np.minimum(high, last)
-        begin = np.where(high > 0, self._zero(np.maximum(high - 1, 0)) - high + 1, 0)
-        end = self._zero(high) - high
+        opens = np.where(high > 0, self._zero(np.maximum(high - 1, 0)) + 1, 0)
+        begin, end = opens - high, self._next_zero(opens, high) - high
         at = np.where(inside, begin, self.size)
         low = values & ((_ONE << np.uint64(self.low_bits)) - _ONE)
         # Where entries stand close together a bucket is long, so it is halved, not walked through.

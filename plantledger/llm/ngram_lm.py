@@ -195,7 +195,7 @@ class Trace:
         """Go one word further back: refine each token's chance by the longer context."""
         known = np.flatnonzero(~self.opening[1:] & (self.node[:-1] >= 0)) + 1
         # Equal n-grams of a block are looked up once, in the order in which the levels hold them.
-        _, first, inverse = np.unique(_sortable(self.shard[known - 1], self.node[known - 1], self.code[known] + 1), return_index=True, return_inverse=True)
+        first, inverse = _distinct(_sortable(self.shard[known - 1], self.node[known - 1], self.code[known] + 1))
         first = known[first]
         parent, code, shards = self.node[first - 1], self.code[first], self.shard[first - 1]
         node, place = np.full((2, len(first)), -1)
@@ -206,9 +206,47 @@ class Trace:
         self.node, self.code, self.shard = _spread(known, len(self.node), node[inverse], place[inverse], shards[inverse])
 
 
+def _bits(columns: tuple[np.ndarray, ...]) -> list[int]:
+    return [int(column.max(initial=0)).bit_length() for column in columns]
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A row for each distinct key, in order, and for each row the place of its key."""
+    order = np.argsort(keys)
+    fresh = _changes(keys[order])
+    place = np.empty(len(keys), np.int64)
+    place[order] = np.cumsum(fresh) - 1
+    return order[fresh], place
+
+
+def _changes(*columns: np.ndarray) -> np.ndarray:
+    """Marks the rows that differ from the one before, the first included."""
+    fresh = np.ones(len(columns[0]), bool)
+    if len(fresh):
+        fresh[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    return fresh
+
+
+def _counted(*columns: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """Distinct rows in order, and how often each occurs."""
+    widths = _bits(columns)
+    if sum(widths) <= 64:  # sorting bare keys takes a tenth of the time of ordering rows
+        keys = np.sort(_sortable(*columns))
+        fresh = np.flatnonzero(_changes(keys))
+        counts, left, columns = np.diff(np.append(fresh, len(keys))), keys[fresh], []
+        for width in reversed(widths):
+            columns.append((left & np.uint64((1 << width) - 1)).astype(np.int64))
+            left = left >> np.uint64(width)
+        return columns[::-1], counts
+    order = np.lexsort(columns[::-1])
+    columns = [column[order] for column in columns]
+    fresh = np.flatnonzero(_changes(*columns))
+    return [column[fresh] for column in columns], np.diff(np.append(fresh, len(order)))
+
+
 def _sortable(*columns: np.ndarray) -> np.ndarray:
     """One 64-bit key that sorts like the columns (none negative), or a hash of them where their bits do not fit."""
-    widths = [int(column.max(initial=0)).bit_length() for column in columns]
+    widths = _bits(columns)
     key = np.zeros(len(columns[0]), np.uint64)
     for column, width in zip(columns, widths):
         key = (key << np.uint64(width) if sum(widths) <= 64 else mix(key)) + column.astype(np.uint64)
@@ -237,7 +275,7 @@ def _packed(shards: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.Reco
 def _summed(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     keys, counts = (np.concatenate([np.zeros(0, np.uint8), *(flat_bytes(part)[0] for part in table[name].chunks)]).view(kind)
                     for name, kind in (("keys", np.uint64), ("counts", np.uint32)))
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     keys, counts = keys[order], counts[order]
     begin = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else order
     return keys[begin], np.add.reduceat(counts, begin, dtype=np.int64) if len(keys) else counts.astype(np.int64)
@@ -274,10 +312,8 @@ def train(texts: DataFrame, order: int, shard_bits: int | None = None) -> Trie:
     for number in range(1, order):
         def next_level(block: pa.RecordBatch, number: int = number) -> pa.RecordBatch:
             _, shard, parent, code = trie.trace(*token_hashes(block.column("text")), number).extended()
-            by_shard = np.lexsort((code, parent, shard))
-            shard, key = shard[by_shard], (parent[by_shard].astype(np.uint64) << np.uint64(32)) | code[by_shard].astype(np.uint64)
-            fresh = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (shard[1:] != shard[:-1])]) if len(key) else [])
-            return _packed(shard[fresh], key[fresh], np.diff(np.append(fresh, len(key))))
+            (shard, parent, code), counts = _counted(shard, parent, code)
+            return _packed(shard, (parent.astype(np.uint64) << np.uint64(32)) | code.astype(np.uint64), counts)
 
         def next_arrays(shard: int, keys: np.ndarray, counts: np.ndarray, number: int = number) -> dict[str, np.ndarray]:
             parents = _load(trie.levels[number - 1][shard])["counts"].astype(np.int64)
