@@ -157,8 +157,8 @@ class Trie:
             if shard >= 0 and (level := self.level(number, shard)) is not None:
                 yield level, rows
 
-    def trace(self, hashes: np.ndarray, starts: np.ndarray, depth: int) -> Trace:
-        """Look up all tokens of a block of texts down to ``depth`` levels."""
+    def trace(self, hashes: np.ndarray, starts: np.ndarray, depth: int, rated: bool = False) -> Trace:
+        """Look up all tokens of a block of texts down to ``depth`` levels: their nodes, or if ``rated`` their chances."""
         distinct, inverse = np.unique(hashes, return_inverse=True)
         shard = (distinct >> np.uint64(64 - self.shard_bits)).astype(np.int64)
         rank, count = np.full(len(distinct), -1), np.zeros(len(distinct), np.int64)
@@ -169,9 +169,10 @@ class Trie:
         word = np.where(rank >= 0, self.first_id[shard] + rank, -1)
         state = Trace(count[inverse], shard[inverse], rank[inverse], word[inverse], np.zeros(len(hashes), bool))
         state.opening[starts[:-1][np.diff(starts) > 0]] = True
-        state.chance = (state.count + 1) / (self.tokens + self.distinct + 1)
+        if rated:
+            state.chance = (state.count + 1) / (self.tokens + self.distinct + 1)
         for number in range(1, depth):
-            state.descend(self, number)
+            state.descend(self, number, last=rated and number == depth - 1)
         return state
 
 
@@ -191,8 +192,8 @@ class Trace:
         rows = np.flatnonzero(~self.opening[1:] & (self.node[:-1] >= 0) & (self.code[1:] >= 0)) + 1
         return rows, self.shard[rows - 1], self.node[rows - 1], self.code[rows]
 
-    def descend(self, trie: Trie, number: int) -> None:
-        """Go one word further back: refine each token's chance by the longer context."""
+    def descend(self, trie: Trie, number: int, last: bool = False) -> None:
+        """Go one word further back: refine each token's chance by the longer context. The ``last`` step keeps no nodes."""
         known = np.flatnonzero(~self.opening[1:] & (self.node[:-1] >= 0)) + 1
         # Equal n-grams of a block are looked up once, in the order in which the levels hold them.
         first, inverse = _distinct(_sortable(self.shard[known - 1], self.node[known - 1], self.code[known] + 1))
@@ -202,8 +203,10 @@ class Trace:
         share, rest = np.zeros(len(first)), np.ones(len(first))
         for level, rows in trie.each_shard(shards, number):
             node[rows], place[rows], share[rows], rest[rows] = level.find(parent[rows], code[rows])
-        self.chance[known] = share[inverse] + rest[inverse] * self.chance[known]
-        self.node, self.code, self.shard = _spread(known, len(self.node), node[inverse], place[inverse], shards[inverse])
+        if self.chance is not None:
+            self.chance[known] = share[inverse] + rest[inverse] * self.chance[known]
+        if not last:
+            self.node, self.code, self.shard = _spread(known, len(self.node), node[inverse], place[inverse], shards[inverse])
 
 
 def _bits(columns: tuple[np.ndarray, ...]) -> list[int]:
@@ -351,7 +354,7 @@ def score(documents: DataFrame, trie: Trie, order: int, id_column: str = "doc_id
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, size=BLOCK_BYTES):
             hashes, starts = token_hashes(block.column("text"))
-            state = trie.trace(hashes, starts, order)
+            state = trie.trace(hashes, starts, order, rated=True)
             base = np.log10((state.count + 1) / (trie.tokens + trie.distinct + 1))
             sums = [np.add.reduceat(values, starts[:-1]) for values in ((state.count > 0).astype(np.int64), base, np.log10(state.chance))]
             yield pa.RecordBatch.from_arrays([block.column("id"), pa.array(np.diff(starts)), *map(pa.array, sums)],
