@@ -66,8 +66,9 @@ def outage_log_stream(spark: SparkSession, landing_dir: str, store: str, checkpo
         def table(name: str, schema: str) -> DataFrame:
             return spark.read.schema(schema).parquet(f"{store}/{name}").where(F.col("batch") <= number)
 
+        # Rebalancing gives a small day one file and splits a large one over several tasks.
         new = batch.select("reading_id", "stated.*").withColumn("day", F.to_date("at"))
-        new.repartition("day", F.pmod(F.xxhash64("reading_id"), F.lit(8))).write.mode("overwrite").partitionBy("day").parquet(f"{store}/readings/batch={number}")
+        new.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(f"{store}/readings/batch={number}")
         stored = table("readings", READING)
         days = [row.day for row in stored.where(F.col("batch") == number).select("day").distinct().collect()]
         # An id seen again comes with the same statement again.
