@@ -25,6 +25,8 @@ from plantledger.llm.storage import written
 from plantledger.llm.textblocks import blocks, distinct_slices, flat_bytes, space_led_pieces
 
 BLOCK_BYTES = 4 << 20
+#: Aligned blocks, each a row of several megabytes, that one file and about that many that one task of the last step hold.
+BLOCKS_TOGETHER = 4
 #: Token ends that one piece of the merge covers.
 MERGE_WORK = 1 << 16
 
@@ -212,13 +214,15 @@ def align(documents: DataFrame, file_a: str, file_b: str, id_column: str = "doc_
                     names=["id", *_RATED, "n_best", "count_sum", "groups_sha256"])
 
     texts = documents.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text_column}`").alias("text"))
-    aligned = written(texts.mapInArrow(encode, schema), "aligned-blocks")
+    aligned = written(texts.mapInArrow(encode, schema), "aligned-blocks", rows_per_file=BLOCKS_TOGETHER)
     counts = (aligned.select(F.inline(F.arrays_zip("pairs", "uses"))).groupBy(F.col("pairs").alias("pair"))
               .agg(F.sum("uses").alias("count")))
     highest = F.max("count").over(Window.partitionBy(F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF))))
     counts = written(counts.withColumn("best", (F.col("count") == highest).cast("bigint")), "pair-counts")
-    rated = (aligned.select("block", F.posexplode("pairs").alias("at", "pair")).join(counts, "pair")
+    # A task holds the blocks it is given together, so the number of tasks has to grow with them.
+    tasks = -(-aligned.count() // BLOCKS_TOGETHER) or 1
+    rated = (aligned.select("block", F.posexplode("pairs").alias("at", "pair")).join(counts, "pair").repartition(tasks, "block")
              .groupBy("block").agg(F.collect_list(F.struct("at", "count", "best")).alias("rated")))
-    return (aligned.drop("uses").join(rated, "block", "left")
+    return (aligned.drop("uses").repartition(tasks, "block").join(rated, "block", "left")
             .mapInArrow(rate, f"id {kind}, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, groups_sha256 string")
             .withColumnRenamed("id", id_column))

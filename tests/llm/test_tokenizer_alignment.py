@@ -7,7 +7,8 @@ from itertools import accumulate
 
 import numpy as np
 import pytest
-from tests.llm.helpers import odd_texts, rows
+from pyspark.sql import functions as F
+from tests.llm.helpers import odd_texts, rows, text
 
 from plantledger.llm import tokenizer_alignment
 from plantledger.llm.tokenizer_alignment import TokenizerPair, align, shared_ends
@@ -69,6 +70,17 @@ def test_counts_links_over_all_texts(spark):
     assert align(table.limit(0), *files()).isEmpty()
 
 
+def test_few_blocks_are_held_at_once(spark, monkeypatch):
+    stored, write = {}, tokenizer_alignment.written
+    monkeypatch.setattr(tokenizer_alignment, "written", lambda df, purpose, **how: stored.setdefault(purpose, write(df, purpose, **how)))
+    monkeypatch.setattr(tokenizer_alignment, "BLOCK_BYTES", 100)
+    found = align(spark.createDataFrame(rows([text(i, 40) for i in range(30)]), "doc_id bigint, text string").coalesce(1), *files())
+    per_file = [row["count"] for row in stored["aligned-blocks"].groupBy(F.input_file_name()).count().collect()]
+    assert sum(per_file) == 30 and max(per_file) <= tokenizer_alignment.BLOCKS_TOGETHER
+    assert found.rdd.getNumPartitions() >= 30 // tokenizer_alignment.BLOCKS_TOGETHER
+    assert found.count() == 30
+
+
 def test_shared_ends_are_found_across_cuts():
     pick = np.random.default_rng(2)
     for work in (1, 2, 5, 100):
