@@ -17,6 +17,7 @@ Folders under the table's root, one ``run=<night>`` each:
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +31,8 @@ from plantledger.plans import silver_history as SH
 from plantledger.schemas import FEEDS
 from plantledger.sources.feeds import landed_feeds, read_table
 
+#: Nights without register snapshots whose facts are written side by side; a night is a small write.
+NIGHTS_AT_ONCE = 6
 REVENUE = "billed_revenue_estimate_usd"
 #: Fact columns that come from the registers.
 FROM_REGISTERS = ["plant_key", "contract_id", "client_name", "theoretical_mwh", "contracted_mwh", REVENUE]
@@ -93,21 +96,55 @@ class FactTable:
         return {night: feeds for night, feeds in landed.items() if self._last is None or night > self._last}
 
     def run_all(self) -> None:
+        """Run every night that has landed, oldest first.
+
+        New facts depend on the latest registers only, so nights between two snapshots append
+        theirs side by side. Each still counts only once it and all nights before it are logged.
+        """
+        quiet: list[str] = []
         for night, feeds in self.nights().items():
-            self.run_night(night, feeds)
+            if feeds == {"scada_plant_hourly"}:
+                quiet.append(night)
+            else:
+                self._run_quiet(quiet)
+                quiet = []
+                self.run_night(night, feeds)
+        self._run_quiet(quiet)
+
+    def _run_quiet(self, nights: list[str]) -> None:
+        if not nights:
+            return
+        facts = self._landed_facts(nights[0])
+        pool = ThreadPoolExecutor(NIGHTS_AT_ONCE)
+        try:
+            for night, appended in [(night, pool.submit(self._append, night, facts)) for night in nights]:
+                appended.result()
+                self._finish(night)
+        finally:
+            pool.shutdown(cancel_futures=True)
 
     def run_night(self, night: str, feeds: set[str]) -> None:
-        # One row without a plant, so that a finished night's log is never empty.
-        restated = self.spark.range(1).select(F.lit(None).cast("string").alias("plant_id"), F.lit(0).cast("bigint").alias("restated_facts"),
-                                              F.lit(0).cast("decimal(38,0)").alias("change"))
-        if feeds - {"scada_plant_hourly"}:
-            moved = self._restate(night)
-            restated = restated if moved is None else restated.unionByName(moved).coalesce(1)
+        moved = self._restate(night) if feeds - {"scada_plant_hourly"} else None
         if "scada_plant_hourly" in feeds:
-            raw = self.spark.read.schema(FEEDS["scada_plant_hourly"].schema).parquet(f"{self.landing}/scada_plant_hourly/landing_date={night}")
-            new = G.fact_generation(SE.clean_readings(raw, None), self._terms(night), None)
-            self._write(new.withColumn("_gold_load_ts", run_timestamp(F.lit(night).cast("date"))), "appended", night)
-        self._write(restated, "log", night)
+            self._append(night, self._landed_facts(night))
+        self._finish(night, moved)
+
+    def _landed_facts(self, night: str) -> DataFrame:
+        """Facts of all landed readings with what the registers said on a night. Read only in part, one landing date at a time."""
+        raw = self.spark.read.schema(FEEDS["scada_plant_hourly"].schema).parquet(f"{self.landing}/scada_plant_hourly")
+        facts = G.fact_generation(SE.clean_readings(raw, None, keep=["landing_date"]), self._terms(night), None, keep=["landing_date"])
+        return facts.withColumn("_gold_load_ts", run_timestamp("landing_date"))
+
+    def _append(self, night: str, facts: DataFrame) -> None:
+        """Write the facts of the readings that landed on a night."""
+        self._write(facts.where(f"landing_date = date'{night}'").drop("landing_date"), "appended", night)
+
+    def _finish(self, night: str, moved: DataFrame | None = None) -> None:
+        """Log a night, which makes it count."""
+        # One row without a plant, so that a finished night's log is never empty.
+        restated = self.spark.range(0, 1, 1, 1).select(F.lit(None).cast("string").alias("plant_id"), F.lit(0).cast("bigint").alias("restated_facts"),
+                                                       F.lit(0).cast("decimal(38,0)").alias("change"))
+        self._write(restated if moved is None else restated.unionByName(moved).coalesce(1), "log", night)
         self._last = night
 
     def _terms(self, night: str) -> DataFrame:
