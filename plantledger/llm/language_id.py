@@ -185,22 +185,25 @@ def identify(documents: DataFrame, model: LanguageModel, text_column: str = "tex
     no letter, and any text if the model knows no language, is ``und`` with score 0.
     One pass, no shuffle; the text alone is ever looked at.
     """
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, column=lowered, size=2 << 20):
-            best, likely = label_block(block.column(lowered), model)
-            yield pa.RecordBatch.from_arrays(
-                [*block.columns[:-1], pa.array(model.languages).take(pa.array(best)), pa.array(likely)],
-                names=[*block.schema.names[:-1], language, score])
-
     kept = documents.drop(language, score)
-    lowered = "_lowered"
-    while lowered in kept.columns:
-        lowered += "_"
     if not model.languages:
         return kept.withColumns({language: F.lit(UNDETERMINED), score: F.lit(0.0)})
+    found = "_found"
+    while found in kept.columns:
+        found += "_"
+
+    def predict(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in arrays:
+            best, likely, at = np.zeros(len(texts), np.int64), np.zeros(len(texts)), 0
+            for block in blocks([pa.RecordBatch.from_arrays([texts], names=["text"])], size=1 << 20):
+                part = slice(at, at := at + block.num_rows)
+                best[part], likely[part] = label_block(block.column("text"), model)
+            yield pa.StructArray.from_arrays([pa.array(model.languages).take(pa.array(best)), pa.array(likely)], names=["language", "score"])
+
+    # Only the texts go through Python. Nondeterministic: a filter on the result must not make Spark predict twice.
+    label = F.arrow_udf(predict, "struct<language: string, score: double>").asNondeterministic()
     text = F.col(f"`{text_column}`")
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
-    labelled = kept.withColumn(lowered, F.lower(text)).mapInArrow(predict, f"{columns}, {language} string, {score} double")
     lettered = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
-    return labelled.withColumns({language: F.when(lettered, F.col(language)).otherwise(UNDETERMINED),
-                                 score: F.when(lettered, F.col(score)).otherwise(0.0)})
+    return kept.withColumn(found, label(F.lower(text))).withColumns({
+        language: F.when(lettered, F.col(found)["language"]).otherwise(UNDETERMINED),
+        score: F.when(lettered, F.col(found)["score"]).otherwise(0.0)}).drop(found)

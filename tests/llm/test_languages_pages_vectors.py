@@ -38,6 +38,17 @@ def test_words_of_a_mixed_text_get_their_own_language(spark):
     assert [model.languages[i] for i in best] == ["en", "en"] and 0.5 < share[0] < 0.85 < share[1]
 
 
+def test_only_texts_are_handed_to_python(spark):
+    import pyarrow as pa
+
+    model = language_id.fit(pa.array([text(i, 60, lang) for i in range(20) for lang in ("en", "de")], pa.large_string()), ["en", "de"] * 20)
+    # Arrow has no form for calendar intervals, so a row sent as a whole would fail.
+    documents = spark.createDataFrame(rows([text(500, 40), None]), SCHEMA).withColumn("kept_for", F.make_interval(F.lit(1)))
+    found = language_id.identify(documents, model)
+    assert found.columns == ["doc_id", "text", "kept_for", "lang_pred", "lang_score"]
+    assert {r["lang_pred"] for r in found.where("kept_for is not null").select("lang_pred").collect()} == {"en", "und"}
+
+
 def test_no_labels_means_no_language(spark):
     model = language_id.train(spark.createDataFrame([(1, "text", None)], f"{SCHEMA}, lang string"))
     assert language_id.identify(spark.createDataFrame([(1, "text")], SCHEMA), model).first()["lang_pred"] == "und"
