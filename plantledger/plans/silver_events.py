@@ -123,7 +123,8 @@ def clean_invoice_rows(raw: DataFrame, as_of: str, run_ts) -> DataFrame:
 
 def _pick_per_key(df: DataFrame, key: str, order: Column) -> DataFrame:
     w = Window.partitionBy(key).orderBy(order)
-    return df.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
+    # Dealt out first: else every task sorts its whole rows before the shuffle too, in memory that grows with its part of the files.
+    return df.repartition(F.col(key)).withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
 
 
 def latest_per_key(df: DataFrame, key: str, order_col: str) -> DataFrame:

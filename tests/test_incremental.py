@@ -99,3 +99,13 @@ def test_append_with_new_column(spark, scratch_dir):
     assert "voltage_kv" in out.columns and out.count() == len(ROWS)
     assert out.where("export_file < 'e3' and voltage_kv is not null").count() == 0
     assert out.where("export_file >= 'e3' and voltage_kv = 11.0").count() == 4
+
+
+def test_rows_are_dealt_out_by_key_before_they_are_sorted(spark, capsys):
+    made_up = spark.createDataFrame([("r1", "a.csv", 1.0), ("r1", "b.csv", 2.0), ("r2", "b.csv", 3.0)],
+                                    "reading_id string, export_file string, mw_output double")
+    first = I.keyed_replay(made_up, "reading_id", "export_file")
+    first.explain()
+    before_shuffle = capsys.readouterr().out.split("Exchange hashpartitioning")[-1]
+    assert "Scan" in before_shuffle and "Sort" not in before_shuffle
+    assert sorted(tuple(r) for r in first.collect()) == [("r1", "a.csv", 1.0), ("r2", "b.csv", 3.0)]
