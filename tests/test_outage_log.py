@@ -34,6 +34,9 @@ def test_log_after_restarts_equals_one_pass(spark, scratch_dir):
         so_far = spark.createDataFrame([r for r in rows if r[4] <= files[-1]], lot.schema)
         expected = outages(plant_times(so_far)).select("plant_id", "offline_from", "back_at", "offline_readings")
         assert sorted(map(str, read_outage_log(spark, f"{scratch_dir}/store").collect())) == sorted(map(str, expected.collect()))
+    # A reading sent again is not stored again.
+    stored = spark.read.parquet(f"{scratch_dir}/store/readings").groupBy("reading_id").count()
+    assert stored.where("count > 1").count() == 0
 
 
 def _null(field):
