@@ -16,6 +16,8 @@ from plantledger.plans.incremental_jobs import landing_date
 
 #: Capacity charge per contracted megawatt and month, in US dollars.
 CAPACITY_CHARGE_USD_PER_MW = 1000.0
+#: Versions of readings or deliveries that one task sorts at a time.
+VERSIONS_PER_TASK = 250_000
 #: Invoices may differ from the contract by this much through rounding.
 ROUNDING_USD = 0.01
 
@@ -72,6 +74,14 @@ def invoice_price_audit(invoices: DataFrame, contract_history: DataFrame) -> Dat
         F.when(F.abs(difference) <= ROUNDING_USD, 0.0).otherwise(difference).alias("overcharge_usd"))
 
 
+def _dealt_out(rows: DataFrame, key: str) -> DataFrame:
+    """Rows dealt out by key, over more tasks the more rows there are, so that a task's memory does not grow with the table."""
+    tasks = -(-rows.count() // VERSIONS_PER_TASK)
+    if tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return rows.repartition(tasks, key)
+    return rows.repartition(key)
+
+
 def _closed_and_final(rows: DataFrame, key: str, date: str, value: str, name: str, late: str) -> DataFrame:
     """A value summed per plant and month, as known at the month's close and as known now.
 
@@ -80,6 +90,7 @@ def _closed_and_final(rows: DataFrame, key: str, date: str, value: str, name: st
     shuffle on the key serves both figures.
     """
     versions = Window.partitionBy(key).orderBy("export_file")
+    rows = _dealt_out(rows.select(key, "plant_id", date, value, "export_file"), key)
     close = F.add_months(F.trunc(date, "month"), 1)
     flagged = rows.withColumns({"_landed": landing_date(), "_last": F.lead(F.lit(False), 1, True).over(versions)})
     flagged = flagged.withColumn("_next", F.lead("_landed").over(versions)).withColumn(

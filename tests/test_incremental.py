@@ -109,3 +109,10 @@ def test_rows_are_dealt_out_by_key_before_they_are_sorted(spark, capsys):
     before_shuffle = capsys.readouterr().out.split("Exchange hashpartitioning")[-1]
     assert "Scan" in before_shuffle and "Sort" not in before_shuffle
     assert sorted(tuple(r) for r in first.collect()) == [("r1", "a.csv", 1.0), ("r2", "b.csv", 3.0)]
+
+
+def test_closing_figures_use_more_tasks_for_more_rows(spark, monkeypatch):
+    from plantledger.plans import billing_periods as BP
+
+    monkeypatch.setattr(BP, "VERSIONS_PER_TASK", 10)
+    assert BP._dealt_out(spark.range(95), "id").rdd.getNumPartitions() == 10
