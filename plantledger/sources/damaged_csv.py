@@ -13,22 +13,28 @@ from pyspark.sql import types as T
 from plantledger.sources.feeds import ABSENT
 
 
-def _records(spark: SparkSession, path: str, width: int, file_name: Column) -> DataFrame:
-    """All records, headers too: file, text fields, number of fields and the text as it stands in the file.
+def _records(spark: SparkSession, path: str, file_name: Column) -> DataFrame:
+    """All records, headers too: file and text as it stands in the file.
 
-    The parser hands out a record's text when its fields are not as many as declared, so more are
-    declared than any record should have. One that has exactly as many is written out anew.
+    The parser hands out a record's text when it does not fit the declared columns, so the only one
+    declared is a date in a format that no text has.
     """
-    names = [f"_c{i}" for i in range(width)]
-    schema = T.StructType([T.StructField(name, T.StringType()) for name in [*names, "_record"]])
-    rows = (spark.read.schema(schema)
-            .options(header=False, multiLine=True, escape='"', nullValue=ABSENT, recursiveFileLookup=True,
+    rows = (spark.read.schema("_date date, _record string")
+            .options(header=False, multiLine=True, escape='"', nullValue=ABSENT, recursiveFileLookup=True, dateFormat="'\u0001'",
                      mode="PERMISSIVE", columnNameOfCorruptRecord="_record").csv(path))
-    unquoted = F.regexp_replace("record", '"[^"]*"', "")
-    return rows.select(
-        file_name.alias("file"), F.array(*names).alias("fields"),
-        F.coalesce("_record", F.to_csv(F.struct(*names))).alias("record"),
-    ).withColumn("size", F.size(F.split(unquoted, ",", -1)))
+    return rows.select(file_name.alias("file"), F.coalesce("_record", F.col("_date").cast("string")).alias("record"))
+
+
+def _with_fields(records: DataFrame, text: str, width: int) -> DataFrame:
+    """Add the fields of the record in column ``text``, NULL where empty, and their number; of quoted records, ``width`` fields at most."""
+    names = [f"_c{i}" for i in range(width)]
+    quoted = F.contains(text, F.lit('"'))
+    parsed = F.from_csv(text, ", ".join(f"{n} string" for n in names), {"escape": '"', "nullValue": ABSENT, "multiLine": "true"})
+    plain = F.transform(F.split(text, ",", -1), lambda field: F.when(field != "", field))
+    unquoted = F.regexp_replace(text, '"[^"]*"', "")
+    return (records.withColumn("_parsed", F.when(quoted, parsed))
+            .withColumn("fields", F.when(quoted, F.array(*[F.col("_parsed")[n] for n in names])).otherwise(plain))
+            .withColumn("size", F.when(quoted, F.size(F.split(unquoted, ",", -1))).otherwise(F.size("fields"))).drop("_parsed"))
 
 
 def land_damaged_csv(spark: SparkSession, exports: str, tables: str, columns: T.StructType, file_column: str,
@@ -40,20 +46,25 @@ def land_damaged_csv(spark: SparkSession, exports: str, tables: str, columns: T.
     as ``field_count`` if it has more or fewer fields than its header, otherwise as ``bad_value`` if a
     value does not fit its column's type. A rejected row holds only its file (in ``file_column``),
     ``reject_reason`` and ``raw_record``. An empty field is NULL, a pair of quotes is empty text, times
-    are in the session's time zone. A header repeated inside a file is skipped. A quote that is never
-    closed takes the rest of its file into one rejected record. Returns both tables together.
+    are in the session's time zone. Line breaks inside quotes stay as they are. A header repeated inside
+    a file is skipped. A quote that is never closed takes the rest of its file into one rejected record.
+    Returns both tables together.
     """
-    records = _records(spark, exports, 2 * len(columns) + 1, F.col("_metadata.file_name") if file_name is None else file_name)
-    first = F.min_by(F.struct("fields", "size", "record"), "_place").alias("h")
+    width = 2 * len(columns) + 1
+    records = _records(spark, exports, F.col("_metadata.file_name") if file_name is None else file_name)
     place = F.array(*[F.array_position("names", c.name).cast("int") - 1 for c in columns])
-    (records.withColumn("_place", F.monotonically_increasing_id()).groupBy("file").agg(first)
-     .select("file", F.slice("h.fields", 1, F.col("h.size")).alias("names"), F.col("h.record").alias("header"), F.col("h.size").alias("header_size"))
+    first = (records.withColumn("_place", F.monotonically_increasing_id()).groupBy("file")
+             .agg(F.min_by("record", "_place").alias("header")))
+    (_with_fields(first, "header", width)
+     .select("file", F.slice("fields", 1, F.col("size")).alias("names"), "header", F.col("size").alias("header_size"))
      .withColumn("place", place).write.parquet(f"{tables}/headers"))
 
     headers = spark.read.parquet(f"{tables}/headers").drop("names")
-    rows = records.join(headers, "file").where("record != header")
+    rows = _with_fields(records.join(headers, "file").where("record != header"), "record", width)
     text = {c.name: F.get("fields", F.get("place", F.lit(i))) for i, c in enumerate(columns)}
-    typed = {c.name: text[c.name].try_cast(c.dataType) for c in columns}
+    typed = {c.name: F.col(f"_typed_{i}") for i, c in enumerate(columns)}
+    # Each value is converted once, in a step of its own.
+    rows = rows.select("*", *[text[c.name].try_cast(c.dataType).alias(f"_typed_{i}") for i, c in enumerate(columns)])
     unfit = F.lit(False)
     for c in columns:
         if not isinstance(c.dataType, T.StringType):

@@ -38,3 +38,15 @@ def test_every_record_loads_or_is_kept_with_its_text(spark, scratch_dir):
         ("b.csv", "field_count", "lost", None, None),
         ("d.csv", "field_count", ",".join("abcdefghijk"), None, None),
     ]
+
+
+def test_records_and_headers_of_any_length_are_read_whole(spark, scratch_dir):
+    """Made up for the test: a wide header with a wanted column at its end, and a quoted record that is too long."""
+    os.makedirs(f"{scratch_dir}/exports")
+    long = '"1",' + ",".join("abcdefghij")
+    files = {"wide.csv": ",".join([*(f"extra{i}" for i in range(30)), "id"]) + "\n" + "," * 30 + "9\n", "long.csv": f"id,at\n{long}\n"}
+    for name, text in files.items():
+        with open(f"{scratch_dir}/exports/{name}", "w") as out:
+            out.write(text)
+    rows = land_damaged_csv(spark, f"{scratch_dir}/exports", f"{scratch_dir}/tables", T.StructType.fromDDL(COLUMNS), "file").collect()
+    assert {(r.id, r.reject_reason, r.raw_record) for r in rows} == {(None, "field_count", long), ("9", None, None)}
